@@ -39,7 +39,7 @@ class FactSpec:
     event_ts: str
     customer_id: str
     account_id: str
-    channel: Column | str
+    channel: str  # a column name, or a quoted constant such as "'APP'"
     schema: T.StructType
     measures: dict[str, Callable[[], Column]] = field(default_factory=dict)
     route: Callable[[], Column] | None = None
@@ -110,7 +110,7 @@ def build_fact(
     """
     rows = source if routed_already else routed(source, spec)
     latest = latest_delivery(rows, spec.event_id)
-    chan = F.expr(spec.channel) if isinstance(spec.channel, str) and spec.channel.startswith("'") else F.col(spec.channel)
+    chan = F.expr(spec.channel) if spec.channel.startswith("'") else F.col(spec.channel)
     events = latest.select(
         F.col(spec.event_id).alias("event_id"),
         F.col(spec.event_ts).alias("event_ts"),
@@ -131,9 +131,15 @@ def build_fact(
             F.col(spec.customer_id).alias("__customer_id"), F.col(spec.account_id).alias("__account_id")
         ),
     )
-    keyed = keyed.join(channel_keys(ref_channel), F.col("__code") == F.col("__chan_code"), "left").withColumn(
-        "channel_sk", F.coalesce(F.col("__channel_sk"), F.lit(UNKNOWN_SK).cast("long"))
-    )
+    codes = channel_keys(ref_channel)
+    if spec.channel.startswith("'"):
+        # A constant channel: one scalar subquery instead of a join against a literal.
+        const = codes.where(F.col("__chan_code") == F.expr(spec.channel)).agg(F.max("__channel_sk")).scalar()
+        keyed = keyed.withColumn("channel_sk", F.coalesce(const, F.lit(UNKNOWN_SK).cast("long")))
+    else:
+        keyed = keyed.join(codes, F.col("__code") == F.col("__chan_code"), "left").withColumn(
+            "channel_sk", F.coalesce(F.col("__channel_sk"), F.lit(UNKNOWN_SK).cast("long"))
+        )
     return keyed.withColumn("date_sk", utc_date("event_ts")).select(*spec.schema.fieldNames())
 
 

@@ -176,9 +176,9 @@ _FACTS = {
 }
 
 
-def fact_sql(name: str, current_only: bool = False) -> str:
+def fact_sql(name: str, current_only: bool = False, where: str = "TRUE") -> str:
     src, key, ts, cust, acct, chan, route, measures = _FACTS[name]
-    latest = _latest(src, key, f"(SELECT * FROM {src} WHERE {route})")
+    latest = _latest(src, key, f"(SELECT * FROM {src} WHERE ({route}) AND ({where}))")
     cur = " AND c.is_current" if current_only else ""
     cur_a = " AND a.is_current" if current_only else ""
     return f"""
@@ -207,6 +207,18 @@ GROUP BY ALL
 """
 
 
+def fact_deposit_incremental_load_sql(lookback_days: int = 0) -> str:
+    cutoff = "TIMESTAMPTZ '2025-10-01 00:00:00+00'"
+    back = f" - INTERVAL {lookback_days} DAY" if lookback_days else ""
+    return f"""
+WITH r1 AS ({fact_sql('fact_deposit', where=f'_ingested_at < {cutoff}')}),
+mk AS (SELECT coalesce(max(event_ts), {BEGINNING}) AS m FROM r1),
+r2 AS ({fact_sql('fact_deposit', where=f'event_ts > (SELECT m FROM mk){back}')})
+SELECT * FROM r1 WHERE event_id NOT IN (SELECT event_id FROM r2)
+UNION ALL SELECT * FROM r2
+"""
+
+
 def ledger_latest_delivery_sql() -> str:
     return f"SELECT * FROM {_latest('ledger_txn', 'txn_id')}"
 
@@ -242,6 +254,8 @@ FACT_ACCOUNT_OPEN_LOAD_SQL = fact_sql("fact_account_open")
 FACT_DEPOSIT_CURRENT_ONLY_LOOKUP_SQL = fact_sql("fact_deposit", current_only=True)
 DAILY_DEPOSITS_BY_CHANNEL_PREFECTURE_SQL = daily_deposits_by_channel_prefecture_sql()
 LEDGER_LATEST_DELIVERY_SQL = ledger_latest_delivery_sql()
+FACT_DEPOSIT_INCREMENTAL_LOAD_SQL = fact_deposit_incremental_load_sql()
+FACT_DEPOSIT_LOOKBACK_LOAD_SQL = fact_deposit_incremental_load_sql(3)
 DIM_DATE_CALENDAR_SQL = dim_date_calendar_sql()
 
 REFERENCE_SQL: dict[str, str] = {
@@ -259,5 +273,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_deposit_current_only_lookup": FACT_DEPOSIT_CURRENT_ONLY_LOOKUP_SQL,
     "daily_deposits_by_channel_prefecture": DAILY_DEPOSITS_BY_CHANNEL_PREFECTURE_SQL,
     "ledger_latest_delivery": LEDGER_LATEST_DELIVERY_SQL,
+    "fact_deposit_incremental_load": FACT_DEPOSIT_INCREMENTAL_LOAD_SQL,
+    "fact_deposit_lookback_load": FACT_DEPOSIT_LOOKBACK_LOAD_SQL,
     "dim_date_calendar": DIM_DATE_CALENDAR_SQL,
 }

@@ -40,11 +40,18 @@ class Bank:
     def dim_account(self) -> DataFrame:
         return dim_account_from_history(self.raw.acct_master, self.raw.acct_status_hist, self.raw.ref_code)
 
-    def fact(self, name: str, current_only: bool = False, source: DataFrame | None = None) -> DataFrame:
+    def fact(
+        self,
+        name: str,
+        current_only: bool = False,
+        source: DataFrame | None = None,
+        routed_already: bool = False,
+    ) -> DataFrame:
         """A full build of fact ``name`` (e.g. ``fact_deposit``), or of ``source`` rows if given."""
         spec = FACTS[name]
         src = source if source is not None else getattr(self.raw, spec.source)
-        return build_fact(src, spec, self.dim_customer(), self.dim_account(), self.raw.ref_channel, current_only)
+        return build_fact(src, spec, self.dim_customer(), self.dim_account(), self.raw.ref_channel,
+                          current_only, routed_already)
 
     def calendar(self, load_date: datetime = LOAD_TIME) -> DataFrame:
         r = self.raw
