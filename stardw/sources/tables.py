@@ -42,8 +42,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file atomically (write then rename)."""
+    """Create a small marker file atomically (write a temporary file, then rename it).
+
+    Markers are written once: an existing marker is left as it is.
+    """
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
@@ -64,6 +69,20 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def write_version(spark: SparkSession, folder: str, version: int, text: str) -> None:
+    """Record version ``version`` of a pointer kept in ``folder`` (one marker file per version)."""
+    write_marker(spark, f"{folder}/{version:012d}", text)
+
+
+def read_latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The text of the highest version recorded in ``folder``, or None."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().endswith(".tmp"))
+    return read_marker(spark, f"{folder}/{names[-1]}") if names else None
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
