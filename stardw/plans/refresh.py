@@ -160,7 +160,7 @@ def replay_daily_customer_scd2(
     first: datetime = REPLAY_START,
     loads: int = REPLAY_LOADS,
     state: str | None = None,
-    days_per_commit: int = 31,
+    days_per_commit: int = 1,
 ) -> DataFrame:
     """The customer dimension that daily snapshot-and-merge loads at ``first + k`` days produce.
 

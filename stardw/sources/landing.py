@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from stardw.functions.keys import utc_date
 from stardw.schemas import RAW_SCHEMAS, REQUIRED
 from stardw.sources.raw import read_raw
+from stardw.sources.tables import write_tasks
 
 DELIVERY = "_delivery"
 
@@ -76,7 +77,7 @@ def land(
     bad = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
     order = [spec.day_col, *spec.cluster_by]
     (
-        good.repartitionByRange(*order)
+        good.repartitionByRange(write_tasks(delivery.sparkSession), *order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -83,6 +83,11 @@ def read_latest_version(spark: SparkSession, folder: str) -> str | None:
     return read_marker(spark, f"{folder}/{names[-1]}") if names else None
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks for a partitioned write: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -92,14 +97,17 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` partitioned by the column ``part``, each day sorted by ``cluster_by``.
 
-    Rows are range-partitioned on (part, *cluster_by): every task writes one
-    contiguous slice, so a day is split across tasks when it is large and
-    files stay few and sorted, which lets Parquet statistics skip row groups
-    on the cluster keys.
+    Rows are range-partitioned on (part, *cluster_by) into
+    ``spark.sql.shuffle.partitions`` tasks: every task writes one contiguous
+    slice, so a day is split across tasks when it is large and files stay
+    few and sorted, which lets Parquet statistics skip row groups on the
+    cluster keys.  The task count is explicit because adaptive coalescing
+    would otherwise merge a small input into one task that writes every
+    day's file alone.
     """
     order = [part, *cluster_by]
     (
-        df.repartitionByRange(*order)
+        df.repartitionByRange(write_tasks(df.sparkSession), *order)
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy(part)
@@ -154,7 +162,7 @@ def upsert_partitions(
     )
     new_days = kept.unionByName(batch)
     (
-        new_days.repartitionByRange(part, *cluster_by)
+        new_days.repartitionByRange(write_tasks(spark), part, *cluster_by)
         .sortWithinPartitions(part, *cluster_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
