@@ -143,7 +143,10 @@ def dim_customer_scd3_prefecture(spark: SparkSession, root: str) -> DataFrame:
     s2 = customer_snapshot(spark, root, SECOND_LOAD)
     d1 = scd3_merge(None, s1, "customer_id", "prefecture_code", FIRST_LOAD)
     return scd3_merge(d1, s2, "customer_id", "prefecture_code", SECOND_LOAD).select(
-        "customer_id", "prefecture_code", "prev_prefecture_code", "prefecture_changed_at"
+        "customer_id",
+        "prefecture_code",
+        "prev_prefecture_code",
+        F.col("prefecture_code_changed_at").alias("prefecture_changed_at"),
     )
 
 

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stardw.functions.keys import UNKNOWN_SK, version_key
 from stardw.functions.predicates import changed
@@ -160,34 +161,68 @@ def replay_daily_customer_scd2(
     first: datetime = REPLAY_START,
     loads: int = REPLAY_LOADS,
     state: str | None = None,
-    days_per_commit: int = 1,
 ) -> DataFrame:
     """The customer dimension that daily snapshot-and-merge loads at ``first + k`` days produce.
 
-    Loads are processed in order, ``days_per_commit`` load days per step; each
-    step writes the dimension as it stands after its last load day and then
-    commits a marker, so a stopped replay resumes after the last committed
-    day.  ``days_per_commit=1`` commits after every day.
+    Every load day's changes (versions it opened, versions it closed) are
+    written to the day's partition of a change log under ``state``, and a
+    marker per day commits it in order; the dimension as of day k is the
+    latest row of each key over the log up to k.  A replay started again with
+    the same ``state`` resumes after the last committed day.  The loads after
+    that day are computed together from change points (see
+    :func:`replay_chunk`), which equals running them one by one.
     """
     use_utc(spark)
     state = state or new_location(spark, "replay_customer")
+    log_path = f"{state}/changes"
     master = read_raw(spark, root, "cust_master")
     hist = read_raw(spark, root, "cust_address_hist").where(F.col("valid_from").isNotNull())
-    done = sorted(int(n.split("=")[1]) for n in list_dirs(spark, f"{state}/commits") if n.startswith("k="))
-    if done:
-        dim = read_table(spark, read_marker(spark, f"{state}/commits/k={done[-1]}/path"), DIM_CUSTOMER)
-        k0 = done[-1] + 1
-    else:
-        dim = dims.unknown_customer(spark)
-        k0 = 0
-    while k0 < loads:
-        k1 = min(loads - 1, k0 + days_per_commit - 1)
-        path = new_location(spark, "replay_customer_state")
-        replace_table(replay_chunk(dim, master, hist, first, k0, k1), path)
-        write_marker(spark, f"{state}/commits/k={k1}/path", path)
-        dim = read_table(spark, path, DIM_CUSTOMER)
-        k0 = k1 + 1
-    return dim
+    base = dims.unknown_customer(spark)
+    last_done = -1
+    while read_marker(spark, f"{state}/commits/k={last_done + 1}") is not None:
+        last_done += 1
+    if last_done < loads - 1:
+        current = _fold(spark, base, log_path, last_done)
+        k0 = last_done + 1
+        versions = replay_chunk(current, master, hist, first, k0, loads - 1)
+        changes = _change_rows(versions, first, k0)
+        (
+            changes.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_day")
+            .parquet(log_path)
+        )
+        for k in range(k0, loads):
+            write_marker(spark, f"{state}/commits/k={k}", "")
+    return _fold(spark, base, log_path, loads - 1)
+
+
+def _fold(spark: SparkSession, base: DataFrame, log_path: str, upto: int) -> DataFrame:
+    """The dimension as of load day ``upto``: the latest logged row of each key, over the base."""
+    if upto < 0:
+        return base
+    schema = StructType(DIM_CUSTOMER.fields + [StructField("load_day", LongType())])
+    log = spark.read.schema(schema).parquet(log_path).where(F.col("load_day") <= upto)
+    rows = base.withColumn("load_day", F.lit(-1).cast("long")).unionByName(log)
+    return top_per_key(rows, ["customer_sk"], [F.col("load_day").desc()]).select(*DIM_CUSTOMER.fieldNames())
+
+
+def _change_rows(versions: DataFrame, first: datetime, k0: int) -> DataFrame:
+    """Log rows of loads k0..: each version as opened (open, current) and, if closed, as closed."""
+    start = F.lit(_micros(first))
+    day = F.lit(_DAY_MICROS)
+    t0 = _micros(first) + k0 * _DAY_MICROS
+    opened = versions.where(F.unix_micros("valid_from") >= t0).select(
+        *[c for c in DIM_CUSTOMER.fieldNames() if c not in ("valid_to", "is_current")],
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        ((F.unix_micros("valid_from") - start) / day).cast("long").alias("load_day"),
+    )
+    closed = versions.where(F.unix_micros("valid_to") >= t0).withColumn(
+        "load_day", ((F.unix_micros("valid_to") - start) / day).cast("long")
+    )
+    cols = [*DIM_CUSTOMER.fieldNames(), "load_day"]
+    return opened.select(*cols).unionByName(closed.select(*cols))
 
 
 # --- nightly refresh -----------------------------------------------------------------------

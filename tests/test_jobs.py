@@ -177,8 +177,7 @@ def test_incremental_rerun_changes_nothing(spark, small):
 def test_chunked_replay_equals_daily_merges(spark, small):
     first = utc_instant(2025, 7, 1)
     n = 9
-    got = compare.rows_of_spark(refresh.replay_daily_customer_scd2(spark, small, first=first, loads=n,
-                                                                   days_per_commit=4))
+    got = compare.rows_of_spark(refresh.replay_daily_customer_scd2(spark, small, first=first, loads=n))
     dim = None
     for k in range(n):
         at = first + timedelta(days=k)
@@ -190,11 +189,10 @@ def test_chunked_replay_equals_daily_merges(spark, small):
 def test_replay_resumes_after_a_stop(spark, small):
     first = utc_instant(2025, 7, 1)
     state = new_location(spark, "test_replay_state")
-    refresh.replay_daily_customer_scd2(spark, small, first=first, loads=4, state=state, days_per_commit=2)
+    refresh.replay_daily_customer_scd2(spark, small, first=first, loads=4, state=state)
     resumed = compare.rows_of_spark(refresh.replay_daily_customer_scd2(spark, small, first=first, loads=8,
-                                                                       state=state, days_per_commit=2))
-    whole = compare.rows_of_spark(refresh.replay_daily_customer_scd2(spark, small, first=first, loads=8,
-                                                                     days_per_commit=2))
+                                                                       state=state))
+    whole = compare.rows_of_spark(refresh.replay_daily_customer_scd2(spark, small, first=first, loads=8))
     assert resumed == whole
 
 
