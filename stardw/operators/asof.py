@@ -7,8 +7,8 @@ never drops the event.  Versions of one key must not overlap (the audit jobs
 check this); then each event matches at most one version.
 
 Skew: one account or customer can own a large share of all events.  Before
-joining, the few keys holding at least ``hot_rows`` events are found with one
-partially aggregated count.  Their versions (a bounded set, checked before it
+joining an input of at least ``MIN_PROBE_BYTES`` of files, the few keys holding
+at least ``HOT_ROWS`` events are found with one partially aggregated count.  Their versions (a bounded set, checked before it
 is broadcast) are joined map-side to their events, and only the remaining
 keys go through the shuffle, so no task receives a hot key's events.
 """
@@ -28,12 +28,32 @@ HOT_ROWS = 1_000_000
 MAX_HOT_KEYS = 1_000
 # A broadcast of hot keys' versions is allowed up to this many rows.
 MAX_BROADCAST_ROWS = 1_000_000
+# Inputs whose files are smaller than this cannot hold a hot key worth splitting.
+MIN_PROBE_BYTES = 1 << 30
 
 
 def _conf_int(df: DataFrame, name: str, default: int) -> int:
     return int(df.sparkSession.conf.get(f"stardw.skew.{name}", str(default)))
 
 
+def input_bytes_at_least(df: DataFrame, limit: int) -> bool:
+    """True when the files ``df`` reads add up to at least ``limit`` bytes.
+
+    File sizes come from the file system, summed only until the limit is
+    passed, so the check costs a handful of metadata calls and no job.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+        if total >= limit:
+            return True
+    return total >= limit
+
+
 def hot_keys(df: DataFrame, cols: Sequence[str], min_rows: int, max_keys: int) -> dict[str, list]:
     """Keys holding at least ``min_rows`` rows, per column, from one aggregation.
 
@@ -124,7 +144,10 @@ def lookup_many_as_of(
     min_rows = _conf_int(events, "hotRows", HOT_ROWS)
     max_keys = _conf_int(events, "maxHotKeys", MAX_HOT_KEYS)
     probe = skew_probe if skew_probe is not None else events
-    found = hot_keys(probe, [lk[1] for lk in lookups], min_rows, max_keys)
+    if input_bytes_at_least(probe, _conf_int(events, "minProbeBytes", MIN_PROBE_BYTES)):
+        found = hot_keys(probe, [lk[1] for lk in lookups], min_rows, max_keys)
+    else:
+        found = {lk[1]: [] for lk in lookups}
     for versions, on, dim_key, sk, out in lookups:
         events = lookup_as_of(
             events, versions, on, ts, sk, out, dim_key=dim_key, current_only=current_only, hot=found[on]

@@ -210,10 +210,14 @@ def account_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
     zero = F.lit(0).cast("decimal(38,9)")
 
     def signed(fact: DataFrame, sign: int) -> DataFrame:
+        # Each fact row contributes its signed amount (counted as the row) and its negated fee.
         amt = F.coalesce(F.col("amount"), zero)
         fee = F.coalesce(F.col("fee_amount"), zero)
-        return fact.select("account_sk", "date_sk", F.explode(F.array(amt if sign > 0 else -amt, -fee)).alias("v"),
-                           F.lit(1).alias("row"))
+        parts = F.array(
+            F.struct((amt if sign > 0 else -amt).alias("v"), F.lit(1).alias("r")),
+            F.struct((-fee).alias("v"), F.lit(0).alias("r")),
+        )
+        return fact.select("account_sk", "date_sk", F.inline(parts))
 
     rows = (
         signed(bank.fact("fact_deposit"), 1)
@@ -221,7 +225,7 @@ def account_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(signed(bank.fact("fact_transfer"), -1))
     )
     part = rows.groupBy("account_sk", "date_sk").agg(
-        F.sum("v").alias("v"), (F.sum("row") / 2).cast("long").alias("rows")
+        F.sum("v").alias("v"), F.sum("r").cast("long").alias("rows")
     )
     accounts = bank.dim_account().select("account_sk", "account_id")
     return part.join(accounts, "account_sk", "left").groupBy("account_id", "date_sk").agg(

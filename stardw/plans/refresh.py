@@ -8,6 +8,7 @@ resumes without duplicates.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -254,25 +255,34 @@ WAREHOUSE_TABLES = (
 
 
 def nightly_warehouse_refresh(
-    spark: SparkSession, root: str, as_of: datetime = LOAD_TIME, state: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: datetime = LOAD_TIME,
+    state: str | None = None,
+    parallel_steps: int = 4,
 ) -> DataFrame:
     """Raw tables to dimensions, calendar and five facts in one restartable run.
 
-    Steps: land the raw deliveries, build the dimensions (Type 2 from
-    history, Type 1 from a single load at ``as_of``, the calendar replaced
-    whole), then the five facts partitioned by ``date_sk``.  Each table is
-    written to a new folder and committed by a marker naming it; a rerun with
-    the same ``state`` skips committed steps.  Returns each table's row count.
+    Steps, in three waves: land the raw deliveries; build the dimensions
+    (Type 2 from history, Type 1 from a single load at ``as_of``, the
+    calendar replaced whole); build the five facts partitioned by
+    ``date_sk``.  The steps of a wave are independent and run as concurrent
+    Spark jobs (``parallel_steps`` at a time).  Each table is written to a
+    new folder and committed by a marker naming it; a rerun with the same
+    ``state`` skips committed steps.  Returns each table's row count.
     """
     use_utc(spark)
     state = state or new_location(spark, "warehouse")
     raw_target = f"{state}/raw"
-    for table, spec in LANDING.items():
+
+    def land_step(table: str) -> None:
         marker = f"{state}/commits/land_{table}"
         if read_marker(spark, marker) is None:
-            land(read_raw(spark, root, table), spec, raw_target, table)
+            land(read_raw(spark, root, table), LANDING[table], raw_target, table)
             write_marker(spark, marker, table)
 
+    _in_parallel(land_step, list(LANDING), parallel_steps)
+
     bank = Bank(spark, root)
     bank.raw = _Landed(spark, raw_target, root)
     schemas = {"dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "dim_channel": DIM_CHANNEL,
@@ -286,7 +296,8 @@ def nightly_warehouse_refresh(
         "dim_date": lambda: bank.calendar(as_of),
     }
     paths: dict[str, str] = {}
-    for name in WAREHOUSE_TABLES:
+
+    def table_step(name: str) -> None:
         marker = f"{state}/commits/{name}"
         path = read_marker(spark, marker)
         if path is None:
@@ -298,6 +309,20 @@ def nightly_warehouse_refresh(
                                   ["account_sk", "customer_sk"])
             write_marker(spark, marker, path)
         paths[name] = path
+
+    def todo(names: list[str]) -> list[str]:
+        return [n for n in names if read_marker(spark, f"{state}/commits/{n}") is None]
+
+    # Lazy plans are built on this thread for the steps still to run; their writes then run together.
+    dims_left = todo(list(schemas))
+    for name in dims_left:
+        builders[name]()
+    _in_parallel(table_step, list(schemas), parallel_steps)
+    facts_left = todo([n for n in WAREHOUSE_TABLES if n not in schemas])
+    for name in facts_left:
+        bank.fact(name)
+    _in_parallel(table_step, [n for n in WAREHOUSE_TABLES if n not in schemas], parallel_steps)
+
     counts = [
         read_table(spark, paths[n], schemas.get(n) or FACTS[n].schema)
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -310,4 +335,11 @@ def nightly_warehouse_refresh(
     return out
 
 
-__all__ = ["nightly_warehouse_refresh", "replay_daily_customer_scd2", "replay_chunk", "timedelta"]
+def _in_parallel(step, items: list[str], workers: int) -> None:
+    """Run ``step(item)`` for every item as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        for fut in [pool.submit(step, i) for i in items]:
+            fut.result()
+
+
+__all__ = ["nightly_warehouse_refresh", "replay_chunk", "replay_daily_customer_scd2"]

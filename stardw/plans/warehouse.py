@@ -33,12 +33,15 @@ class Bank:
         self.spark = spark
         self.root = root
         self.raw = RawTables(spark, root)
+        self._frames: dict[str, DataFrame] = {}
 
     def dim_customer(self) -> DataFrame:
-        return dim_customer_from_history(self.raw.cust_master, self.raw.cust_address_hist)
+        return self._once("dim_customer", lambda: dim_customer_from_history(
+            self.raw.cust_master, self.raw.cust_address_hist))
 
     def dim_account(self) -> DataFrame:
-        return dim_account_from_history(self.raw.acct_master, self.raw.acct_status_hist, self.raw.ref_code)
+        return self._once("dim_account", lambda: dim_account_from_history(
+            self.raw.acct_master, self.raw.acct_status_hist, self.raw.ref_code))
 
     def fact(
         self,
@@ -49,11 +52,26 @@ class Bank:
     ) -> DataFrame:
         """A full build of fact ``name`` (e.g. ``fact_deposit``), or of ``source`` rows if given."""
         spec = FACTS[name]
-        src = source if source is not None else getattr(self.raw, spec.source)
-        return build_fact(src, spec, self.dim_customer(), self.dim_account(), self.raw.ref_channel,
-                          current_only, routed_already)
+
+        def build() -> DataFrame:
+            src = source if source is not None else getattr(self.raw, spec.source)
+            return build_fact(src, spec, self.dim_customer(), self.dim_account(), self.raw.ref_channel,
+                              current_only, routed_already)
+
+        if source is not None:
+            return build()
+        return self._once(f"{name}/{current_only}", build)
+
+    def _once(self, key: str, make) -> DataFrame:
+        # One lazy DataFrame per table and instance: later uses share its plan.
+        if key not in self._frames:
+            self._frames[key] = make()
+        return self._frames[key]
 
     def calendar(self, load_date: datetime = LOAD_TIME) -> DataFrame:
+        return self._once(f"calendar/{load_date.isoformat()}", lambda: self._calendar(load_date))
+
+    def _calendar(self, load_date: datetime) -> DataFrame:
         r = self.raw
         return build_calendar(
             [

@@ -17,16 +17,23 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy access to the raw tables under one root: ``RawTables(spark, root).ledger_txn``."""
+    """Lazy access to the raw tables under one root: ``RawTables(spark, root).ledger_txn``.
+
+    Each table is one DataFrame per instance, so its files are listed once
+    and every use shares the same scan in the plan.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
-            return read_raw(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = read_raw(self.spark, self.root, name)
+        return self._frames[name]
 
 
 def delivered_by(df: DataFrame, as_of: datetime, ts: str = "_ingested_at") -> DataFrame:

@@ -239,6 +239,25 @@ def test_hot_key_split_gives_the_same_keys(spark):
     assert rows(split, "event_id", "out") == rows(plain, "event_id", "out")
 
 
+def test_hot_keys_are_split_out_when_the_probe_runs(spark):
+    from stardw.operators.asof import lookup_many_as_of
+
+    events = _events(spark)
+    spark.conf.set("stardw.skew.hotRows", "2")
+    spark.conf.set("stardw.skew.minProbeBytes", "0")
+    try:
+        out = lookup_many_as_of(events, [(_versions(spark), "id", "id", "sk", "out")], "ts")
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            out.explain("formatted")
+        got = dict(rows(out, "event_id", "out"))
+    finally:
+        spark.conf.unset("stardw.skew.hotRows")
+        spark.conf.unset("stardw.skew.minProbeBytes")
+    assert got == {"e1": 2, "e2": 1, "e3": 0, "e4": 0, "e5": 0, "e6": 0}
+    assert "Union" in buf.getvalue() and "BroadcastHashJoin" in buf.getvalue()
+
+
 def test_interval_lookup_is_a_hash_join(spark):
     out = lookup_as_of(_events(spark), _versions(spark), "id", "ts", "sk", "out")
     buf = io.StringIO()
