@@ -239,6 +239,155 @@ WHERE lo.d IS NOT NULL
 """
 
 
+
+T1 = "TIMESTAMPTZ '2025-10-01 00:00:00+00'"
+
+
+def _version_sk(key: str, ts: str) -> str:
+    return _sk(f"{key} || '|' || " + _utc_text(ts))
+
+
+def dim_customer_scd2_merge_sql(null_safe: bool = True) -> str:
+    tracked = ("name", "birth_date", "gender_code", "status_code", "address_line", "city_name", "prefecture_code")
+    if null_safe:
+        diff = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in tracked)
+    else:
+        diff = " OR ".join(f"coalesce(o.{c} <> n.{c}, FALSE)" for c in tracked)
+    cols = ", ".join(tracked)
+    ocols = ", ".join(f"o.{c}" for c in tracked)
+    ncols = ", ".join(f"n.{c}" for c in tracked)
+    return f"""
+WITH s1 AS ({customer_snapshot_sql(T1)}), s2 AS ({customer_snapshot_sql(T_LOAD)}),
+d1 AS (
+  SELECT {_version_sk('customer_id', 'valid_from')} AS customer_sk, customer_id, {cols}, valid_from,
+         NULL::TIMESTAMPTZ AS valid_to, TRUE AS is_current FROM s1),
+chg AS (SELECT o.customer_id FROM d1 o JOIN s2 n USING (customer_id) WHERE {diff})
+SELECT 0::BIGINT AS customer_sk, 'UNKNOWN' AS customer_id, NULL AS name, NULL::DATE AS birth_date, NULL AS gender_code,
+       NULL AS status_code, NULL AS address_line, NULL AS city_name, NULL AS prefecture_code,
+       {BEGINNING} AS valid_from, NULL::TIMESTAMPTZ AS valid_to, TRUE AS is_current
+UNION ALL
+SELECT o.customer_sk, o.customer_id, {ocols}, o.valid_from,
+       CASE WHEN c.customer_id IS NOT NULL THEN {T_LOAD} END, c.customer_id IS NULL
+FROM d1 o LEFT JOIN chg c USING (customer_id)
+UNION ALL
+SELECT {_version_sk('n.customer_id', T_LOAD)}, n.customer_id, {ncols}, {T_LOAD}, NULL, TRUE
+FROM s2 n WHERE n.customer_id NOT IN (SELECT customer_id FROM d1) OR n.customer_id IN (SELECT customer_id FROM chg)
+"""
+
+
+def dim_account_scd2_merge_sql() -> str:
+    tracked = ("account_type_code", "currency_code", "status_code")
+    allc = ("account_type_code", "account_type_name", "currency_code", "currency_name", "status_code",
+            "status_name", "opened_at")
+    diff = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in tracked)
+    cols = ", ".join(allc)
+    ocols = ", ".join(f"o.{c}" for c in allc)
+    ncols = ", ".join(f"n.{c}" for c in allc)
+    return f"""
+WITH s1 AS ({account_snapshot_sql(T1)}), s2 AS ({account_snapshot_sql(T_LOAD)}),
+d1 AS (
+  SELECT {_version_sk('account_id', 'valid_from')} AS account_sk, account_id, {cols}, valid_from,
+         NULL::TIMESTAMPTZ AS valid_to, TRUE AS is_current FROM s1),
+chg AS (SELECT o.account_id FROM d1 o JOIN s2 n USING (account_id) WHERE {diff})
+SELECT 0::BIGINT AS account_sk, 'UNKNOWN' AS account_id, NULL AS account_type_code, NULL AS account_type_name,
+       NULL AS currency_code, NULL AS currency_name, NULL AS status_code, NULL AS status_name,
+       NULL::TIMESTAMPTZ AS opened_at, {BEGINNING} AS valid_from, NULL::TIMESTAMPTZ AS valid_to, TRUE AS is_current
+UNION ALL
+SELECT o.account_sk, o.account_id, {ocols}, o.valid_from,
+       CASE WHEN c.account_id IS NOT NULL THEN {T_LOAD} END, c.account_id IS NULL
+FROM d1 o LEFT JOIN chg c USING (account_id)
+UNION ALL
+SELECT {_version_sk('n.account_id', T_LOAD)}, n.account_id, {ncols}, {T_LOAD}, NULL, TRUE
+FROM s2 n WHERE n.account_id NOT IN (SELECT account_id FROM d1) OR n.account_id IN (SELECT account_id FROM chg)
+"""
+
+
+def monthly_flow_rollup_sql() -> str:
+    return f"""
+WITH dep AS ({fact_sql('fact_deposit')}), wd AS ({fact_sql('fact_withdrawal')}), da AS ({dim_account_from_history_sql()}),
+rows_ AS (
+  SELECT strftime(f.date_sk, '%Y-%m') AS month, a.account_type_code, 1 AS dc, 0 AS wc, f.amount AS da_, NULL::DECIMAL(38,9) AS wa
+  FROM dep f LEFT JOIN da a ON a.account_sk = f.account_sk
+  UNION ALL
+  SELECT strftime(f.date_sk, '%Y-%m'), a.account_type_code, 0, 1, NULL, f.amount
+  FROM wd f LEFT JOIN da a ON a.account_sk = f.account_sk)
+SELECT CASE GROUPING(month, account_type_code) WHEN 0 THEN 'DETAIL' WHEN 1 THEN 'MONTH' ELSE 'ALL' END AS level,
+       month, account_type_code, sum(dc)::BIGINT AS deposit_count, sum(wc)::BIGINT AS withdrawal_count,
+       sum(da_)::DECIMAL(38,9) AS deposit_amount, sum(wa)::DECIMAL(38,9) AS withdrawal_amount
+FROM rows_ GROUP BY ROLLUP (month, account_type_code)
+"""
+
+
+def account_daily_net_flow_sql() -> str:
+    return f"""
+WITH dep AS ({fact_sql('fact_deposit')}), wd AS ({fact_sql('fact_withdrawal')}), tr AS ({fact_sql('fact_transfer')}),
+da AS ({dim_account_from_history_sql()}),
+rows_ AS (
+  SELECT account_sk, date_sk, coalesce(amount, 0) - coalesce(fee_amount, 0) AS v FROM dep
+  UNION ALL SELECT account_sk, date_sk, -coalesce(amount, 0) - coalesce(fee_amount, 0) FROM wd
+  UNION ALL SELECT account_sk, date_sk, -coalesce(amount, 0) - coalesce(fee_amount, 0) FROM tr)
+SELECT a.account_id, r.date_sk, sum(r.v)::DECIMAL(38,9) AS net_amount, count(*)::BIGINT AS rows
+FROM rows_ r LEFT JOIN da a ON a.account_sk = r.account_sk GROUP BY ALL
+"""
+
+
+def late_rows_missed_by_watermark_sql() -> str:
+    cut = T1
+    dep = "(SELECT * FROM ledger_txn WHERE txn_type_code = 'DEPOSIT')"
+    return f"""
+WITH mk AS (SELECT max(event_ts) AS m FROM {dep} WHERE _ingested_at < {cut}),
+l AS {_latest('ledger_txn', 'txn_id', dep)}
+SELECT l.txn_id,
+       CASE WHEN l.txn_id IN (SELECT txn_id FROM {dep} WHERE _ingested_at < {cut}) THEN 'STALE' ELSE 'MISSING' END AS status,
+       l.event_ts, l._ingested_at
+FROM l WHERE l._ingested_at >= {cut} AND (l.event_ts IS NULL OR l.event_ts <= (SELECT m FROM mk))
+"""
+
+
+def match_atm_to_ledger_sql() -> str:
+    lg = _latest("ledger_txn", "txn_id")
+    at = _latest("atm_txn", "atm_txn_id")
+    return f"""
+WITH l AS (SELECT * FROM {lg} WHERE channel_code = 'ATM' AND txn_type_code IN ('DEPOSIT', 'WITHDRAWAL')
+                                 AND event_ts IS NOT NULL AND amount IS NOT NULL),
+a AS {at},
+c AS (
+  SELECT l.txn_id, a.atm_txn_id, a.atm_location_id,
+         abs(epoch_us(l.event_ts) - epoch_us(a.atm_txn_ts)) AS gap
+  FROM l JOIN a ON a.account_id = l.account_id AND a.amount = l.amount
+   AND ((l.txn_type_code = 'DEPOSIT' AND a.atm_txn_type_code = 'CASH_DEPOSIT')
+     OR (l.txn_type_code = 'WITHDRAWAL' AND a.atm_txn_type_code = 'CASH_WITHDRAWAL'))
+  WHERE abs(epoch_us(l.event_ts) - epoch_us(a.atm_txn_ts)) <= 300000000),
+r AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY gap, atm_txn_id) AS rl,
+                row_number() OVER (PARTITION BY atm_txn_id ORDER BY gap, txn_id) AS ra FROM c)
+SELECT txn_id, atm_txn_id, atm_location_id, (gap // 1000000)::BIGINT AS seconds_apart FROM r WHERE rl = 1 AND ra = 1
+"""
+
+
+def raw_ledger_quality_profile_sql() -> str:
+    return """
+WITH l AS (SELECT * FROM ledger_txn),
+counts AS (
+  SELECT
+    count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,
+    count(*) FILTER (WHERE event_ts IS NULL) AS null_event_ts,
+    count(*) FILTER (WHERE amount IS NULL) AS null_amount,
+    count(*) FILTER (WHERE txn_type_code IS NULL
+                     OR txn_type_code NOT IN ('DEPOSIT', 'WITHDRAWAL', 'TRANSFER_IN', 'TRANSFER_OUT')) AS bad_type,
+    count(*) FILTER (WHERE channel_code IS NULL
+                     OR channel_code NOT IN (SELECT channel_code FROM ref_channel WHERE channel_code IS NOT NULL)) AS bad_channel,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_txn)) AS repeat_row,
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_txn)) - count(DISTINCT txn_id) AS redelivered_id,
+    count(*) FILTER (WHERE account_id NOT IN (SELECT account_id FROM acct_master)) AS unknown_account,
+    count(*) FILTER (WHERE customer_id IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM acct_master m WHERE m.account_id = l.account_id AND m.customer_id = l.customer_id)) AS owner_mismatch,
+    count(*) FILTER (WHERE _ingested_at > event_ts + INTERVAL 24 HOUR) AS late_row
+  FROM l)
+SELECT rule, failing_rows::BIGINT AS failing_rows FROM counts
+UNPIVOT (failing_rows FOR rule IN (null_customer, null_event_ts, null_amount, bad_type, bad_channel, repeat_row,
+                                   redelivered_id, unknown_account, owner_mismatch, late_row))
+"""
+
 # The statements by query name.
 CUSTOMER_SNAPSHOT_SQL = customer_snapshot_sql()
 ACCOUNT_SNAPSHOT_SQL = account_snapshot_sql()
@@ -258,6 +407,15 @@ FACT_DEPOSIT_INCREMENTAL_LOAD_SQL = fact_deposit_incremental_load_sql()
 FACT_DEPOSIT_LOOKBACK_LOAD_SQL = fact_deposit_incremental_load_sql(3)
 DIM_DATE_CALENDAR_SQL = dim_date_calendar_sql()
 
+DIM_CUSTOMER_SCD2_MERGE_SQL = dim_customer_scd2_merge_sql()
+DIM_CUSTOMER_SCD2_MERGE_NOT_NULL_SAFE_SQL = dim_customer_scd2_merge_sql(null_safe=False)
+DIM_ACCOUNT_SCD2_MERGE_SQL = dim_account_scd2_merge_sql()
+MONTHLY_FLOW_ROLLUP_SQL = monthly_flow_rollup_sql()
+ACCOUNT_DAILY_NET_FLOW_SQL = account_daily_net_flow_sql()
+LATE_ROWS_MISSED_BY_WATERMARK_SQL = late_rows_missed_by_watermark_sql()
+MATCH_ATM_TO_LEDGER_SQL = match_atm_to_ledger_sql()
+RAW_LEDGER_QUALITY_PROFILE_SQL = raw_ledger_quality_profile_sql()
+
 REFERENCE_SQL: dict[str, str] = {
     "customer_snapshot": CUSTOMER_SNAPSHOT_SQL,
     "account_snapshot": ACCOUNT_SNAPSHOT_SQL,
@@ -275,5 +433,13 @@ REFERENCE_SQL: dict[str, str] = {
     "ledger_latest_delivery": LEDGER_LATEST_DELIVERY_SQL,
     "fact_deposit_incremental_load": FACT_DEPOSIT_INCREMENTAL_LOAD_SQL,
     "fact_deposit_lookback_load": FACT_DEPOSIT_LOOKBACK_LOAD_SQL,
+    "dim_customer_scd2_merge": DIM_CUSTOMER_SCD2_MERGE_SQL,
+    "dim_customer_scd2_merge_not_null_safe": DIM_CUSTOMER_SCD2_MERGE_NOT_NULL_SAFE_SQL,
+    "dim_account_scd2_merge": DIM_ACCOUNT_SCD2_MERGE_SQL,
+    "monthly_flow_rollup": MONTHLY_FLOW_ROLLUP_SQL,
+    "account_daily_net_flow": ACCOUNT_DAILY_NET_FLOW_SQL,
+    "late_rows_missed_by_watermark": LATE_ROWS_MISSED_BY_WATERMARK_SQL,
+    "match_atm_to_ledger": MATCH_ATM_TO_LEDGER_SQL,
+    "raw_ledger_quality_profile": RAW_LEDGER_QUALITY_PROFILE_SQL,
     "dim_date_calendar": DIM_DATE_CALENDAR_SQL,
 }
