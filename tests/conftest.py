@@ -43,9 +43,7 @@ def small(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    path = os.path.join(data_root, "odd")
     if not os.path.isdir(path):
-        path = os.path.join(data_root, "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd-rows copy of the tables next to the test data")
+        pytest.skip("no odd-rows copy of the tables in the test data folder")
     return path
