@@ -388,6 +388,93 @@ UNPIVOT (failing_rows FOR rule IN (null_customer, null_event_ts, null_amount, ba
                                    redelivered_id, unknown_account, owner_mismatch, late_row))
 """
 
+
+_GRAIN = (
+    ("ledger_txn", "txn_id", "event_ts"), ("atm_txn", "atm_txn_id", "atm_txn_ts"),
+    ("transfer_order", "transfer_id", "initiated_ts"), ("app_event", "event_id", "event_ts"),
+    ("cust_master", "customer_id", "_ingested_at"), ("acct_master", "account_id", "_ingested_at"),
+    ("atm_site", "atm_location_id", "_ingested_at"), ("ref_channel", "channel_code", "_ingested_at"),
+)
+
+
+def audit_source_grain_sql() -> str:
+    parts = [
+        f"""SELECT '{t}' AS table_name, count(*)::BIGINT AS rows, count(DISTINCT {i})::BIGINT AS distinct_ids,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS repeated_rows,
+       (SELECT count(*) FROM (SELECT {i} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {i} HAVING count(*) >= 2))::BIGINT
+         AS redelivered_ids,
+       count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_time_rows
+FROM {t}"""
+        for t, i, c in _GRAIN
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+_ORPHANS = (
+    ("ledger_txn", "account_id", "acct_master", "account_id"),
+    ("atm_txn", "account_id", "acct_master", "account_id"),
+    ("transfer_order", "debit_account_id", "acct_master", "account_id"),
+    ("app_event", "account_id", "acct_master", "account_id"),
+    ("acct_status_hist", "account_id", "acct_master", "account_id"),
+    ("ledger_txn", "customer_id", "cust_master", "customer_id"),
+    ("app_event", "customer_id", "cust_master", "customer_id"),
+    ("acct_master", "customer_id", "cust_master", "customer_id"),
+    ("cust_address_hist", "customer_id", "cust_master", "customer_id"),
+    ("atm_txn", "atm_location_id", "atm_site", "atm_location_id"),
+    ("transfer_order", "dest_bank_code", "ref_bank", "bank_code"),
+)
+
+
+def audit_orphan_keys_sql() -> str:
+    parts = [
+        f"""SELECT '{c}.{cc}' AS child, '{p}.{pc}' AS parent, count(*)::BIGINT AS orphan_rows,
+       count(DISTINCT x.{cc})::BIGINT AS orphan_values
+FROM {c} x WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})"""
+        for c, cc, p, pc in _ORPHANS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def atm_cash_by_site_day_sql() -> str:
+    return f"""
+WITH a AS {_latest('atm_txn', 'atm_txn_id')}, s AS ({atm_location_snapshot_sql()})
+SELECT {_utc_date('a.atm_txn_ts')} AS txn_date, a.atm_location_id, a.atm_txn_type_code, s.prefecture_code,
+       count(*)::BIGINT AS txn_count, sum(a.amount)::DECIMAL(38,9) AS amount_total
+FROM a LEFT JOIN s ON s.atm_location_id = a.atm_location_id GROUP BY ALL
+"""
+
+
+def transfer_volume_by_dest_bank_sql() -> str:
+    return f"""
+WITH f AS ({fact_sql('fact_transfer')}),
+b AS (SELECT bank_code, min(bank_name) AS bank_name FROM ref_bank GROUP BY bank_code)
+SELECT strftime(f.date_sk, '%Y-%m') AS month, f.dest_bank_code, b.bank_name, count(*)::BIGINT AS transfers,
+       sum(f.amount)::DECIMAL(38,9) AS amount_total, sum(f.fee_amount)::DECIMAL(38,9) AS fee_total
+FROM f LEFT JOIN b ON b.bank_code = f.dest_bank_code GROUP BY ALL
+"""
+
+
+def top_accounts_by_monthly_deposits_sql() -> str:
+    return f"""
+WITH f AS ({fact_sql('fact_deposit')}), da AS ({dim_account_from_history_sql()}),
+t AS (
+  SELECT strftime(f.date_sk, '%Y-%m') AS month, a.account_id, sum(f.amount)::DECIMAL(38,9) AS amount_total,
+         count(*)::BIGINT AS deposits
+  FROM f JOIN da a ON a.account_sk = f.account_sk
+  WHERE f.account_sk <> 0 AND f.date_sk IS NOT NULL AND f.amount IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY amount_total DESC, account_id) AS rank FROM t)
+SELECT month, rank::BIGINT AS rank, account_id, amount_total, deposits FROM r WHERE rank <= 10
+"""
+
+
+def fact_load_watermarks_sql() -> str:
+    parts = [
+        f"""SELECT '{n}' AS fact_name, coalesce(max(event_ts), {BEGINNING}) AS high_water, count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE event_ts IS NULL)::BIGINT AS null_ts_rows FROM ({fact_sql(n)})"""
+        for n in ("fact_account_open", "fact_deposit", "fact_withdrawal", "fact_transfer", "fact_balance_view")
+    ]
+    return "\nUNION ALL\n".join(parts)
+
 # The statements by query name.
 CUSTOMER_SNAPSHOT_SQL = customer_snapshot_sql()
 ACCOUNT_SNAPSHOT_SQL = account_snapshot_sql()
@@ -416,6 +503,13 @@ LATE_ROWS_MISSED_BY_WATERMARK_SQL = late_rows_missed_by_watermark_sql()
 MATCH_ATM_TO_LEDGER_SQL = match_atm_to_ledger_sql()
 RAW_LEDGER_QUALITY_PROFILE_SQL = raw_ledger_quality_profile_sql()
 
+AUDIT_SOURCE_GRAIN_SQL = audit_source_grain_sql()
+AUDIT_ORPHAN_KEYS_SQL = audit_orphan_keys_sql()
+ATM_CASH_BY_SITE_DAY_SQL = atm_cash_by_site_day_sql()
+TRANSFER_VOLUME_BY_DEST_BANK_SQL = transfer_volume_by_dest_bank_sql()
+TOP_ACCOUNTS_BY_MONTHLY_DEPOSITS_SQL = top_accounts_by_monthly_deposits_sql()
+FACT_LOAD_WATERMARKS_SQL = fact_load_watermarks_sql()
+
 REFERENCE_SQL: dict[str, str] = {
     "customer_snapshot": CUSTOMER_SNAPSHOT_SQL,
     "account_snapshot": ACCOUNT_SNAPSHOT_SQL,
@@ -441,5 +535,11 @@ REFERENCE_SQL: dict[str, str] = {
     "late_rows_missed_by_watermark": LATE_ROWS_MISSED_BY_WATERMARK_SQL,
     "match_atm_to_ledger": MATCH_ATM_TO_LEDGER_SQL,
     "raw_ledger_quality_profile": RAW_LEDGER_QUALITY_PROFILE_SQL,
+    "audit_source_grain": AUDIT_SOURCE_GRAIN_SQL,
+    "audit_orphan_keys": AUDIT_ORPHAN_KEYS_SQL,
+    "atm_cash_by_site_day": ATM_CASH_BY_SITE_DAY_SQL,
+    "transfer_volume_by_dest_bank": TRANSFER_VOLUME_BY_DEST_BANK_SQL,
+    "top_accounts_by_monthly_deposits": TOP_ACCOUNTS_BY_MONTHLY_DEPOSITS_SQL,
+    "fact_load_watermarks": FACT_LOAD_WATERMARKS_SQL,
     "dim_date_calendar": DIM_DATE_CALENDAR_SQL,
 }
