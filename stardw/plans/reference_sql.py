@@ -475,6 +475,147 @@ def fact_load_watermarks_sql() -> str:
     ]
     return "\nUNION ALL\n".join(parts)
 
+
+def _channel_code(sk: str) -> str:
+    return (f"CASE WHEN {sk} = 0 THEN 'UNK' ELSE (SELECT min(channel_code) FROM ref_channel "
+            f"WHERE {_sk('channel_code')} = {sk}) END")
+
+
+def customer_change_report_sql() -> str:
+    tracked = ("name", "birth_date", "gender_code", "status_code", "address_line", "city_name", "prefecture_code")
+    arr = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in tracked)
+    return f"""
+WITH o AS ({customer_snapshot_sql(T1)}), n AS ({customer_snapshot_sql(T_LOAD)}),
+j AS (SELECT n.customer_id, o.customer_id IS NULL AS is_new,
+             list_filter([{arr}], lambda x: x IS NOT NULL) AS cols
+      FROM n LEFT JOIN o USING (customer_id))
+SELECT customer_id, CASE WHEN is_new THEN 'NEW' ELSE 'CHANGED' END AS change_kind,
+       CASE WHEN is_new THEN []::VARCHAR[] ELSE cols END AS changed_columns
+FROM j WHERE is_new OR len(cols) > 0
+"""
+
+
+def dim_customer_as_of_sql() -> str:
+    p = "TIMESTAMPTZ '2025-10-15 00:00:00+00'"
+    return f"""
+SELECT customer_id, customer_sk, status_code, address_line, city_name, prefecture_code, valid_from, valid_to
+FROM ({dim_customer_from_history_sql()})
+WHERE customer_sk <> 0 AND valid_from <= {p} AND (valid_to IS NULL OR {p} < valid_to)
+"""
+
+
+def customer_prefecture_moves_sql() -> str:
+    return f"""
+WITH d AS (SELECT * FROM ({dim_customer_from_history_sql()}) WHERE customer_sk <> 0),
+m AS (SELECT *, lag(prefecture_code) OVER w AS prev, row_number() OVER w AS pos FROM d
+      WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
+SELECT strftime(valid_from AT TIME ZONE 'UTC', '%Y-%m') AS month, prev AS from_prefecture,
+       prefecture_code AS to_prefecture, count(*)::BIGINT AS moves
+FROM m WHERE pos > 1 AND prev IS DISTINCT FROM prefecture_code GROUP BY ALL
+"""
+
+
+def dim_customer_scd3_prefecture_sql() -> str:
+    return f"""
+WITH s1 AS ({customer_snapshot_sql(T1)}), s2 AS ({customer_snapshot_sql(T_LOAD)})
+SELECT coalesce(s1.customer_id, s2.customer_id) AS customer_id,
+       CASE WHEN s1.customer_id IS NULL THEN s2.prefecture_code
+            WHEN s2.customer_id IS NULL THEN s1.prefecture_code ELSE s2.prefecture_code END AS prefecture_code,
+       CASE WHEN s1.customer_id IS NOT NULL AND s2.customer_id IS NOT NULL
+                 AND s1.prefecture_code IS DISTINCT FROM s2.prefecture_code THEN s1.prefecture_code END
+         AS prev_prefecture_code,
+       CASE WHEN s1.customer_id IS NOT NULL AND s2.customer_id IS NOT NULL
+                 AND s1.prefecture_code IS DISTINCT FROM s2.prefecture_code THEN {T_LOAD} END AS prefecture_changed_at
+FROM s1 FULL JOIN s2 USING (customer_id)
+"""
+
+
+def dim_channel_scd1_upsert_sql() -> str:
+    t1 = "TIMESTAMPTZ '2025-05-01 00:00:00+00'"
+    return f"""
+WITH a AS ({channel_snapshot_sql(t1)}), b AS ({channel_snapshot_sql(T_LOAD)}),
+m AS (SELECT coalesce(b.channel_code, a.channel_code) AS channel_code,
+             CASE WHEN b.channel_code IS NOT NULL THEN b.channel_name ELSE a.channel_name END AS channel_name,
+             CASE WHEN b.channel_code IS NOT NULL THEN b.channel_type ELSE a.channel_type END AS channel_type,
+             CASE WHEN b.channel_code IS NOT NULL THEN b.platform_code ELSE a.platform_code END AS platform_code,
+             CASE WHEN b.channel_code IS NOT NULL THEN b.active_flag ELSE a.active_flag END AS active_flag
+      FROM a FULL JOIN b USING (channel_code))
+SELECT 0::BIGINT AS channel_sk, 'UNK' AS channel_code, '不明' AS channel_name, '不明' AS channel_type,
+       '-' AS platform_code, FALSE AS active_flag
+UNION ALL
+SELECT {_sk('channel_code')}, channel_code, channel_name, channel_type, platform_code, active_flag FROM m
+"""
+
+
+def dim_atm_location_scd1_upsert_sql() -> str:
+    t1 = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+
+    def pick(c: str) -> str:
+        return f"CASE WHEN b.atm_location_id IS NOT NULL THEN b.{c} ELSE a.{c} END AS {c}"
+
+    return f"""
+WITH a AS ({atm_location_snapshot_sql(t1)}), b AS ({atm_location_snapshot_sql(T_LOAD)})
+SELECT 0::BIGINT AS atm_location_sk, 'UNKNOWN' AS atm_location_id, '-' AS provider_name, NULL AS prefecture_code,
+       NULL AS city_name, FALSE AS active_flag, {BEGINNING} AS valid_from, NULL::TIMESTAMPTZ AS valid_to,
+       TRUE AS is_current
+UNION ALL
+SELECT {_sk('coalesce(b.atm_location_id, a.atm_location_id)')}, coalesce(b.atm_location_id, a.atm_location_id),
+       {pick('provider_name')}, {pick('prefecture_code')}, {pick('city_name')}, {pick('active_flag')},
+       CASE WHEN b.atm_location_id IS NOT NULL THEN {T_LOAD} ELSE {t1} END, NULL, TRUE
+FROM a FULL JOIN b USING (atm_location_id)
+"""
+
+
+def account_openings_by_month_type_sql() -> str:
+    return f"""
+WITH f AS ({fact_sql('fact_account_open')}), da AS ({dim_account_from_history_sql()})
+SELECT strftime(f.date_sk, '%Y-%m') AS month, a.account_type_code, sum(f.account_cnt)::BIGINT AS openings
+FROM f LEFT JOIN da a ON a.account_sk = f.account_sk GROUP BY ALL
+"""
+
+
+def balance_views_by_channel_weekday_sql() -> str:
+    return f"""
+WITH f AS ({fact_sql('fact_balance_view')}), cal AS ({dim_date_calendar_sql()})
+SELECT c.weekday, {_channel_code('f.channel_sk')} AS channel_code, sum(f.view_cnt)::BIGINT AS views
+FROM f LEFT JOIN cal c ON c.date_sk = f.date_sk GROUP BY ALL
+"""
+
+
+def fee_revenue_by_channel_month_sql() -> str:
+    parts = [
+        f"""SELECT strftime(date_sk, '%Y-%m') AS month, {_channel_code('channel_sk')} AS channel_code, '{k}' AS kind,
+       count(*)::BIGINT AS rows, sum(fee_amount)::DECIMAL(38,9) AS fee_total FROM ({fact_sql(n)}) GROUP BY ALL"""
+        for k, n in (("DEPOSIT", "fact_deposit"), ("WITHDRAWAL", "fact_withdrawal"), ("TRANSFER", "fact_transfer"))
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def dormant_account_activity_sql() -> str:
+    parts = [
+        f"""SELECT strftime(f.date_sk, '%Y-%m') AS month, a.status_code, '{k}' AS kind, count(*)::BIGINT AS events,
+       sum(f.amount)::DECIMAL(38,9) AS amount_total
+FROM ({fact_sql(n)}) f JOIN ({dim_account_from_history_sql()}) a ON a.account_sk = f.account_sk
+WHERE a.status_code IN ('DORMANT', 'CLOSED') GROUP BY ALL"""
+        for k, n in (("DEPOSIT", "fact_deposit"), ("WITHDRAWAL", "fact_withdrawal"))
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def customer_monthly_activity_sql() -> str:
+    return f"""
+WITH dc AS ({dim_customer_from_history_sql()}),
+r AS (
+  SELECT customer_sk, date_sk, 1 AS dc_, amount AS da_, 0 AS wc_, NULL::DECIMAL(38,9) AS wa_, 0 AS bv_
+  FROM ({fact_sql('fact_deposit')})
+  UNION ALL SELECT customer_sk, date_sk, 0, NULL, 1, amount, 0 FROM ({fact_sql('fact_withdrawal')})
+  UNION ALL SELECT customer_sk, date_sk, 0, NULL, 0, NULL, view_cnt FROM ({fact_sql('fact_balance_view')}))
+SELECT c.customer_id, strftime(r.date_sk, '%Y-%m') AS month, sum(dc_)::BIGINT AS deposit_count,
+       sum(da_)::DECIMAL(38,9) AS deposit_amount, sum(wc_)::BIGINT AS withdrawal_count,
+       sum(wa_)::DECIMAL(38,9) AS withdrawal_amount, sum(bv_)::BIGINT AS balance_views
+FROM r LEFT JOIN dc c ON c.customer_sk = r.customer_sk GROUP BY ALL
+"""
+
 # The statements by query name.
 CUSTOMER_SNAPSHOT_SQL = customer_snapshot_sql()
 ACCOUNT_SNAPSHOT_SQL = account_snapshot_sql()
@@ -510,6 +651,18 @@ TRANSFER_VOLUME_BY_DEST_BANK_SQL = transfer_volume_by_dest_bank_sql()
 TOP_ACCOUNTS_BY_MONTHLY_DEPOSITS_SQL = top_accounts_by_monthly_deposits_sql()
 FACT_LOAD_WATERMARKS_SQL = fact_load_watermarks_sql()
 
+CUSTOMER_CHANGE_REPORT_SQL = customer_change_report_sql()
+DIM_CUSTOMER_AS_OF_SQL = dim_customer_as_of_sql()
+CUSTOMER_PREFECTURE_MOVES_SQL = customer_prefecture_moves_sql()
+DIM_CUSTOMER_SCD3_PREFECTURE_SQL = dim_customer_scd3_prefecture_sql()
+DIM_CHANNEL_SCD1_UPSERT_SQL = dim_channel_scd1_upsert_sql()
+DIM_ATM_LOCATION_SCD1_UPSERT_SQL = dim_atm_location_scd1_upsert_sql()
+ACCOUNT_OPENINGS_BY_MONTH_TYPE_SQL = account_openings_by_month_type_sql()
+BALANCE_VIEWS_BY_CHANNEL_WEEKDAY_SQL = balance_views_by_channel_weekday_sql()
+FEE_REVENUE_BY_CHANNEL_MONTH_SQL = fee_revenue_by_channel_month_sql()
+DORMANT_ACCOUNT_ACTIVITY_SQL = dormant_account_activity_sql()
+CUSTOMER_MONTHLY_ACTIVITY_SQL = customer_monthly_activity_sql()
+
 REFERENCE_SQL: dict[str, str] = {
     "customer_snapshot": CUSTOMER_SNAPSHOT_SQL,
     "account_snapshot": ACCOUNT_SNAPSHOT_SQL,
@@ -541,5 +694,16 @@ REFERENCE_SQL: dict[str, str] = {
     "transfer_volume_by_dest_bank": TRANSFER_VOLUME_BY_DEST_BANK_SQL,
     "top_accounts_by_monthly_deposits": TOP_ACCOUNTS_BY_MONTHLY_DEPOSITS_SQL,
     "fact_load_watermarks": FACT_LOAD_WATERMARKS_SQL,
+    "customer_change_report": CUSTOMER_CHANGE_REPORT_SQL,
+    "dim_customer_as_of": DIM_CUSTOMER_AS_OF_SQL,
+    "customer_prefecture_moves": CUSTOMER_PREFECTURE_MOVES_SQL,
+    "dim_customer_scd3_prefecture": DIM_CUSTOMER_SCD3_PREFECTURE_SQL,
+    "dim_channel_scd1_upsert": DIM_CHANNEL_SCD1_UPSERT_SQL,
+    "dim_atm_location_scd1_upsert": DIM_ATM_LOCATION_SCD1_UPSERT_SQL,
+    "account_openings_by_month_type": ACCOUNT_OPENINGS_BY_MONTH_TYPE_SQL,
+    "balance_views_by_channel_weekday": BALANCE_VIEWS_BY_CHANNEL_WEEKDAY_SQL,
+    "fee_revenue_by_channel_month": FEE_REVENUE_BY_CHANNEL_MONTH_SQL,
+    "dormant_account_activity": DORMANT_ACCOUNT_ACTIVITY_SQL,
+    "customer_monthly_activity": CUSTOMER_MONTHLY_ACTIVITY_SQL,
     "dim_date_calendar": DIM_DATE_CALENDAR_SQL,
 }
