@@ -616,6 +616,99 @@ SELECT c.customer_id, strftime(r.date_sk, '%Y-%m') AS month, sum(dc_)::BIGINT AS
 FROM r LEFT JOIN dc c ON c.customer_sk = r.customer_sk GROUP BY ALL
 """
 
+
+def drill_across_daily_activity_sql() -> str:
+    return f"""
+WITH dc AS ({dim_customer_from_history_sql()}),
+r AS (
+  SELECT customer_sk, date_sk, 1 AS dc_, amount AS da_, 0 AS wc_, NULL::DECIMAL(38,9) AS wa_, 0 AS tc_,
+         NULL::DECIMAL(38,9) AS ta_, 0 AS bv_ FROM ({fact_sql('fact_deposit')})
+  UNION ALL SELECT customer_sk, date_sk, 0, NULL, 1, amount, 0, NULL, 0 FROM ({fact_sql('fact_withdrawal')})
+  UNION ALL SELECT customer_sk, date_sk, 0, NULL, 0, NULL, 1, amount, 0 FROM ({fact_sql('fact_transfer')})
+  UNION ALL SELECT customer_sk, date_sk, 0, NULL, 0, NULL, 0, NULL, view_cnt FROM ({fact_sql('fact_balance_view')}))
+SELECT r.date_sk, c.prefecture_code, sum(dc_)::BIGINT AS deposit_count, sum(da_)::DECIMAL(38,9) AS deposit_amount,
+       sum(wc_)::BIGINT AS withdrawal_count, sum(wa_)::DECIMAL(38,9) AS withdrawal_amount,
+       sum(tc_)::BIGINT AS transfer_count, sum(ta_)::DECIMAL(38,9) AS transfer_amount,
+       sum(bv_)::BIGINT AS balance_views
+FROM r LEFT JOIN dc c ON c.customer_sk = r.customer_sk GROUP BY ALL
+"""
+
+
+def deposits_as_was_vs_as_is_sql() -> str:
+    return f"""
+WITH dc AS ({dim_customer_from_history_sql()}), f AS ({fact_sql('fact_deposit')}),
+k AS (
+  SELECT f.amount, CASE WHEN f.customer_sk = 0 THEN NULL ELSE v.prefecture_code END AS was,
+         CASE WHEN f.customer_sk = 0 THEN NULL ELSE cur.prefecture_code END AS now_
+  FROM f LEFT JOIN dc v ON v.customer_sk = f.customer_sk
+  LEFT JOIN (SELECT * FROM dc WHERE is_current AND customer_sk <> 0) cur ON cur.customer_id = v.customer_id),
+r AS (SELECT was AS p, 1 AS wn, amount AS wa, 0 AS nn, NULL::DECIMAL(38,9) AS na FROM k
+      UNION ALL SELECT now_, 0, NULL, 1, amount FROM k)
+SELECT p AS prefecture_code, sum(wn)::BIGINT AS deposits_as_was, sum(wa)::DECIMAL(38,9) AS amount_as_was,
+       sum(nn)::BIGINT AS deposits_as_is, sum(na)::DECIMAL(38,9) AS amount_as_is
+FROM r GROUP BY p
+"""
+
+
+def load_reference_lookups_sql() -> str:
+    return f"""
+WITH c AS (
+  SELECT DISTINCT code_set AS lookup, code, code_name AS name,
+         CASE WHEN code_set = 'CURRENCY' THEN minor_unit END AS minor_unit FROM ref_code
+  UNION
+  SELECT DISTINCT 'BANK_BRANCH', bank_code || '-' || branch_code, bank_name || ' ' || branch_name, NULL::BIGINT
+  FROM ref_bank),
+s AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY lookup, code
+        ORDER BY name ASC NULLS LAST, minor_unit ASC NULLS LAST) AS rn FROM c) WHERE rn = 1)
+SELECT lookup, code, name, minor_unit FROM s
+UNION ALL
+SELECT 'CHANNEL', channel_code, channel_name, NULL::BIGINT FROM {_latest('ref_channel', 'channel_code')}
+"""
+
+
+_LAND = {
+    "land_ledger_txn": ("ledger_txn", "event_ts", "event_date", ("txn_id", "account_id")),
+    "land_atm_txn": ("atm_txn", "atm_txn_ts", "txn_date", ("atm_txn_id", "account_id")),
+    "land_transfer_order": ("transfer_order", "initiated_ts", "initiated_date", ("transfer_id", "debit_account_id")),
+    "land_app_event": ("app_event", "event_ts", "event_date", ("event_id",)),
+}
+
+
+def land_sql(name: str) -> str:
+    table, ts, day, required = _LAND[name]
+    keep = " AND ".join(f"{c} IS NOT NULL" for c in required)
+    return f"SELECT *, {_utc_date(ts)} AS {day} FROM {table} WHERE {keep}"
+
+
+def land_master_tables_sql() -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, {_utc_date(c)} AS part_date, count(*)::BIGINT AS rows_landed "
+        f"FROM {t} WHERE {keep} GROUP BY ALL"
+        for t, c, keep in (
+            ("cust_master", "_ingested_at", "customer_id IS NOT NULL"),
+            ("cust_address_hist", "valid_from", "customer_id IS NOT NULL AND valid_from IS NOT NULL"),
+            ("acct_master", "opened_at", "account_id IS NOT NULL AND customer_id IS NOT NULL"),
+            ("acct_status_hist", "valid_from", "account_id IS NOT NULL AND valid_from IS NOT NULL"),
+        )
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def fact_dimension_coverage_matrix_sql() -> str:
+    parts = []
+    for n in ("fact_account_open", "fact_deposit", "fact_withdrawal", "fact_transfer", "fact_balance_view"):
+        dims_ = [("customer", "customer_sk"), ("account", "account_sk"), ("channel", "channel_sk")]
+        if n in ("fact_deposit", "fact_withdrawal"):
+            dims_.append(("atm_location", "atm_location_sk"))
+        for d, c in dims_:
+            parts.append(
+                f"SELECT '{n}' AS fact_name, '{d}' AS dimension, count(*)::BIGINT AS rows, "
+                f"count(*) FILTER (WHERE {c} <> 0)::BIGINT AS resolved_rows, "
+                f"CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE {c} <> 0))::DOUBLE / count(*) END "
+                f"AS resolved_share FROM ({fact_sql(n)})"
+            )
+    return "\nUNION ALL\n".join(parts)
+
 # The statements by query name.
 CUSTOMER_SNAPSHOT_SQL = customer_snapshot_sql()
 ACCOUNT_SNAPSHOT_SQL = account_snapshot_sql()
@@ -662,6 +755,15 @@ BALANCE_VIEWS_BY_CHANNEL_WEEKDAY_SQL = balance_views_by_channel_weekday_sql()
 FEE_REVENUE_BY_CHANNEL_MONTH_SQL = fee_revenue_by_channel_month_sql()
 DORMANT_ACCOUNT_ACTIVITY_SQL = dormant_account_activity_sql()
 CUSTOMER_MONTHLY_ACTIVITY_SQL = customer_monthly_activity_sql()
+DRILL_ACROSS_DAILY_ACTIVITY_SQL = drill_across_daily_activity_sql()
+DEPOSITS_AS_WAS_VS_AS_IS_SQL = deposits_as_was_vs_as_is_sql()
+LOAD_REFERENCE_LOOKUPS_SQL = load_reference_lookups_sql()
+LAND_MASTER_TABLES_SQL = land_master_tables_sql()
+FACT_DIMENSION_COVERAGE_MATRIX_SQL = fact_dimension_coverage_matrix_sql()
+LAND_LEDGER_TXN_SQL = land_sql("land_ledger_txn")
+LAND_ATM_TXN_SQL = land_sql("land_atm_txn")
+LAND_TRANSFER_ORDER_SQL = land_sql("land_transfer_order")
+LAND_APP_EVENT_SQL = land_sql("land_app_event")
 
 REFERENCE_SQL: dict[str, str] = {
     "customer_snapshot": CUSTOMER_SNAPSHOT_SQL,
@@ -705,5 +807,14 @@ REFERENCE_SQL: dict[str, str] = {
     "fee_revenue_by_channel_month": FEE_REVENUE_BY_CHANNEL_MONTH_SQL,
     "dormant_account_activity": DORMANT_ACCOUNT_ACTIVITY_SQL,
     "customer_monthly_activity": CUSTOMER_MONTHLY_ACTIVITY_SQL,
+    "drill_across_daily_activity": DRILL_ACROSS_DAILY_ACTIVITY_SQL,
+    "deposits_as_was_vs_as_is": DEPOSITS_AS_WAS_VS_AS_IS_SQL,
+    "load_reference_lookups": LOAD_REFERENCE_LOOKUPS_SQL,
+    "land_master_tables": LAND_MASTER_TABLES_SQL,
+    "fact_dimension_coverage_matrix": FACT_DIMENSION_COVERAGE_MATRIX_SQL,
+    "land_ledger_txn": LAND_LEDGER_TXN_SQL,
+    "land_atm_txn": LAND_ATM_TXN_SQL,
+    "land_transfer_order": LAND_TRANSFER_ORDER_SQL,
+    "land_app_event": LAND_APP_EVENT_SQL,
     "dim_date_calendar": DIM_DATE_CALENDAR_SQL,
 }
