@@ -222,3 +222,12 @@ def near_duplicates(
     return found.join(groups, found.id == groups.node, "left").select(
         "id", "n_shingles", component.alias("component_id"), (F.col("id").isNull() | component.eqNullSafe(F.col("id"))).alias("kept")
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: float) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with their columns.
+
+    Rows that repeat an id are one document and stay or go together.
+    """
+    dropped = near_duplicates(docs, id_column, text_column, **options).where("NOT kept").select(F.col("id").alias("_dropped")).distinct()
+    return docs.join(dropped, F.col(id_column).cast("long") == F.col("_dropped"), "left_anti")

@@ -128,7 +128,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], encode: WordTokenizer, end: i
     files, base = open_folder(folder)
     files.create_dir(base, recursive=True)
     name, offsets, at, n_docs, n_ids = f"part-{part:06d}-{uuid.uuid4().hex}.tokens", [], len(MAGIC), 0, 0
-    with files.open_output_stream(f"{base}/{name}") as out:
+    with files.open_output_stream(f"{base}/{name}", compression=None) as out:
         out.write(MAGIC)
         for batch in small_batches(batches, 1):
             ids, counts = encode(batch.column(1).to_pylist(), end)
