@@ -4,13 +4,14 @@
    Documents with equal sets are linked to the first of them and take part
    once from here on.
 2. Signatures are cut into bands; documents that share a band are candidates.
-   A band's group is not turned into all its pairs: members are compared with a
-   few pivots, and only groups that still hold several components go on with
-   eight times as many pivots, until none is left.  So a group of copies costs
-   as much as it has members, and no link between different components is lost.
+   A band's group is not turned into all its pairs.  First every member is
+   compared with the group's first document.  That joins most groups of copies
+   into one component.  Where several remain, only members outside the largest
+   one are compared with the rest, so no link between components is lost.
 3. A pair's signatures are compared batch by batch.  It is dropped as soon as
    the posterior probability that its similarity reaches the threshold falls
-   below the chosen miss probability.
+   below the chosen miss probability.  In large groups, blocks of documents are
+   compared with each other by longer signatures, and only survivors become rows.
 4. Survivors are confirmed on their full shingle sets.
 
 Documents are the nodes of the result; links are followed to components.
@@ -19,13 +20,12 @@ Documents are the nodes of the result; links are followed to components.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stardw.llm.components import components
 from stardw.llm.storage import saved
@@ -33,6 +33,10 @@ from stardw.llm.wordhash import mix, word_hashes
 
 ROWS = 5  # signature values in a band
 BATCH = 25  # signature values compared before each decision
+#: Groups of up to so many documents are paired by a join, larger ones block by block.
+SMALL_GROUP = 32
+BLOCK = 1024  # documents on either side of a block
+LONG = 512  # values of the longer signatures, a byte each
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -123,10 +127,8 @@ def _pairs_that(test, frame: DataFrame) -> DataFrame:
     return frame.mapInArrow(run, "a long, b long")
 
 
-def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int, similarity: float, miss: float, hashes: int) -> DataFrame:
-    """Of the candidate pairs (a, b), those whose full shingle sets are similar enough."""
+def _likely(similarity: float, miss: float, hashes: int) -> Callable[[pa.Buffer, pa.Buffer], bool]:
     fewest = least_matches(similarity, miss, hashes)
-    percent = round(100 * similarity)
 
     def likely(x: pa.Buffer, y: pa.Buffer) -> bool:
         same = np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)
@@ -138,6 +140,12 @@ def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int,
             done = upto
         return True
 
+    return likely
+
+
+def _similar(similarity: float) -> Callable[[pa.Buffer, pa.Buffer], bool]:
+    percent = round(100 * similarity)
+
     def similar(x: pa.Buffer, y: pa.Buffer) -> bool:
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
         if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
@@ -147,15 +155,66 @@ def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int,
         shared = int(np.count_nonzero(both[1:] == both[:-1]))
         return 100 * shared >= percent * (len(both) - shared)
 
-    def beside(frame: DataFrame, what: DataFrame, column: str) -> DataFrame:
-        one = what.select(F.col("id").alias("a"), F.col(column).alias("left"))
-        other = what.select(F.col("id").alias("b"), F.col(column).alias("right"))
-        return frame.join(other, "b").join(one, "a").select("a", "b", "left", "right")
+    return similar
+
+
+def _beside(pairs: DataFrame, what: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with both documents' values of a column."""
+    one = what.select(F.col("id").alias("a"), F.col(column).alias("left"))
+    other = what.select(F.col("id").alias("b"), F.col(column).alias("right"))
+    return pairs.join(other, "b").join(one, "a").select("a", "b", "left", "right")
+
+
+def _long_signatures(sets: DataFrame) -> DataFrame:
+    """(id, long) with one byte of each of ``LONG`` MinHash values."""
+    random = np.random.default_rng(11)
+    scale = (random.integers(0, 1 << 31, LONG, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
+    shift = random.integers(0, 1 << 32, LONG, dtype=np.uint32)[:, None]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signs = []
+            for value in batch.column(1):
+                short = (np.frombuffer(value.as_buffer(), np.uint64) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+                least = np.full(LONG, 0xFFFFFFFF, np.uint32)
+                for k in range(0, len(short), 512):
+                    np.minimum(least, (short[k : k + 512] * scale + shift).min(axis=1), out=least)
+                signs.append((mix(least.astype(np.uint64)) & np.uint64(255)).astype(np.uint8).tobytes())
+            yield pa.record_batch([batch.column(0), pa.array(signs, pa.binary())], names=["id", "long"])
+
+    return sets.mapInArrow(run, "id long, long binary")
+
+
+def _across_blocks(open_members: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """Likely pairs (a, b) of different components in large groups.
+
+    ``open_members`` has (band, id, component, main, n).  Members outside the
+    group's main component are dealt into blocks, and so are all members; each
+    task compares one block with another.
+    """
+    least = least_matches(similarity, miss, LONG)[LONG]
+    signed = open_members.join(_long_signatures(sets.join(open_members.select("id").distinct(), "id", "left_semi")), "id")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    mine, all_blocks = F.pmod(F.hash("id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    there = signed.select("band", "id", "component", "long", mine.alias("block"), all_blocks.alias("asking"))
+    asking = saved(
+        signed.where("component <> main").select("band", "id", "component", "long", all_blocks.alias("block"), mine.alias("asking")), "asking"
+    )
+
+    def compare(asked: pa.Table, others: pa.Table) -> pa.Table:
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        if not len(asked) or not len(others):
+            return schema.empty_table()
+        signs = np.frombuffer(b"".join(others["long"].to_pylist()), np.uint8).reshape(-1, LONG)
+        ids, component = others["id"].to_numpy(), others["component"].to_numpy()
+        found = []
+        for i, own, sign in zip(asked["id"].to_pylist(), asked["component"].to_pylist(), asked["long"].to_pylist(), strict=True):
+            near = np.count_nonzero(signs == np.frombuffer(sign, np.uint8), axis=1) >= least
+            found += [(min(i, j), max(i, j)) for j in ids[near & (component != own)].tolist()]
+        return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], schema=schema)
 
-    likely_pairs = saved(_pairs_that(likely, beside(pairs, signatures, "signature")).distinct(), "likely_pairs")
-    ids = likely_pairs.select(F.col("a").alias("id")).union(likely_pairs.select("b")).distinct()
-    texts = docs.join(ids, "id", "left_semi")
-    return _pairs_that(similar, beside(likely_pairs, saved(_sets(texts, size), "shingle_sets"), "shingles"))
+    keys = ["band", "block", "asking"]
+    return asking.groupBy(*keys).cogroup(there.groupBy(*keys)).applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(
@@ -191,32 +250,30 @@ def near_duplicates(
     shared = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last_id")).where("pivot < last_id")
     members = saved(banded.join(shared.select("band", "pivot"), "band"), "band_members")
 
-    pairs = members.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links, tried, pivots = copies.toDF("b", "a").select("a", "b"), None, 1
-    while True:
-        pairs = saved(pairs, "pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        links = saved(links.union(_linked(pairs, single, docs, words, similarity, miss, hashes)), "confirmed")
-        groups = saved(components(links), "components")
-        placed = members.join(groups, members.id == groups.node, "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component")
-        )
-        mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-        mixed = mixed.where((F.col("x") < F.col("y")) & (F.col("n") > pivots))
-        open_bands = saved(placed.join(mixed.select("band"), "band", "left_semi"), "open_bands")
-        if open_bands.isEmpty():
-            break
-        pivots *= 8
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("id"))
-        heads = open_bands.withColumn("rank", rank).where(F.col("rank") <= pivots)
-        heads = heads.select("band", F.col("id").alias("head"), F.col("component").alias("head_component"))
-        pairs = (
-            open_bands.join(heads, "band")
-            .where("component <> head_component")
-            .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
+    def likely_of(pairs: DataFrame) -> DataFrame:
+        return _pairs_that(_likely(similarity, miss, hashes), _beside(pairs, single, "signature"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _pairs_that(_similar(similarity), _beside(pairs, sets, "shingles"))
+
+    candidates = members.select("id").distinct()
+    sets = saved(_sets(docs.join(candidates, "id", "left_semi"), words), "shingle_sets")
+    first = saved(likely_of(members.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()), "first_pairs")
+    links = saved(copies.select("first_id", "id").toDF("a", "b").union(linked(first)), "first_links")
+    groups = saved(components(links), "first_components")
+
+    placed = members.join(groups, members.id == groups.node, "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    placed = saved(placed, "placed_members")
+    parts = placed.groupBy("band", "component").count().groupBy("band")
+    mixed = parts.agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("n"), F.count("*").alias("parts")).where("parts > 1")
+    open_members = saved(placed.join(mixed.drop("parts"), "band"), "open_members")
+    small = open_members.where(F.col("n") <= SMALL_GROUP)
+    others = small.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    near = small.where("component <> main").join(others, "band").where("component <> other_component")
+    near = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    second = likely_of(near).union(_across_blocks(open_members.where(F.col("n") > SMALL_GROUP), sets, similarity, miss)).distinct()
+    more = linked(saved(second.join(first, ["a", "b"], "left_anti"), "second_pairs"))
+    groups = saved(components(saved(links.union(more), "links")), "components")
 
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return found.join(groups, found.id == groups.node, "left").select(
