@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,8 +37,18 @@ _SIMPLE = re.compile(r"([^\W\d_]+)([,.;:!?]*)")
 _CONTROL_SPACES = re.compile("[\x1c-\x1f]")  # white space to str.split only
 
 
+#: Byte-level vocabularies write bytes that don't print as the letters from U+0100 on, in order.
+_UNPRINTED = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
+_BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate(_UNPRINTED)}
+
+
+def _normal(word: str) -> str:
+    """The word composed and in lower case, letter by letter."""
+    return word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+
+
 class WordTokenizer:
-    """Token ids of whole texts by a tokenizer that never joins words over white space.
+    """Token ids of whole texts by a byte-level tokenizer for lower-case words that drops white space.
 
     Ids of each distinct word are kept and reused, because tokenising is many
     times slower than looking up.  ``json`` is the tokenizer's file content.
@@ -57,11 +68,11 @@ class WordTokenizer:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        cut = [(m[1].lower() if m[1].isascii() else m[1], m[2]) if (m := _SIMPLE.fullmatch(w)) else (w, "") for w in words]
+        cut = [(_normal(m[1]), m[2]) if (m := _SIMPLE.fullmatch(w)) else (w, "") for w in words]
         new = list({part for pair in cut for part in pair if part and part not in self.parts})
-        plain = [x for x in new if x.isascii() and x.isalpha() and x.islower()]
-        tokenize = self.tokenizer.model.tokenize  # such a word is already normal and one piece
-        self.parts.update((x, [t.id for t in tokenize(x)]) for x in plain)
+        tokenize = self.tokenizer.model.tokenize  # a normal word of letters is one piece
+        plain = [x for x in new if x.isalpha() and x == _normal(x)]
+        self.parts.update((x, [t.id for t in tokenize(x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_LETTERS))]) for x in plain)
         rest = [x for x in new if x not in self.parts]
         self.parts.update(zip(rest, self._encode(rest), strict=True))
         found = [self.parts[a] + self.parts[b] if b else self.parts[a] for a, b in cut]
