@@ -6,11 +6,11 @@ or sort-merge join on the key, never as a nested loop.  A miss gives key 0 and
 never drops the event.  Versions of one key must not overlap (the audit jobs
 check this); then each event matches at most one version.
 
-Skew: one account or customer can own a large share of all events.  Before
-joining an input of at least ``MIN_PROBE_BYTES`` of files, the few keys holding
-at least ``HOT_ROWS`` events are found with one partially aggregated count.  Their versions (a bounded set, checked before it
-is broadcast) are joined map-side to their events, and only the remaining
-keys go through the shuffle, so no task receives a hot key's events.
+Skew: one account or customer can own a large share of all events, and events
+without a key would meet in one task.  So every key is spread the same way,
+whatever the input's size: an event's time picks one of ``SPREAD`` parts, and
+the few versions of a key are repeated once per part.  Events without a key or a
+time match nothing and are spread over many more parts.
 """
 
 from __future__ import annotations
@@ -22,57 +22,10 @@ from pyspark.sql import functions as F
 
 from stardw.functions.keys import UNKNOWN_SK
 
-# A key holding at least this many events is joined map-side.
-HOT_ROWS = 1_000_000
-# At most this many hot keys are split out per lookup (the rest use the shuffle).
-MAX_HOT_KEYS = 1_000
-# A broadcast of hot keys' versions is allowed up to this many rows.
-MAX_BROADCAST_ROWS = 1_000_000
-# Inputs whose files are smaller than this cannot hold a hot key worth splitting.
-MIN_PROBE_BYTES = 1 << 30
-
-
-def _conf_int(df: DataFrame, name: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(f"stardw.skew.{name}", str(default)))
-
-
-def input_bytes_at_least(df: DataFrame, limit: int) -> bool:
-    """True when the files ``df`` reads add up to at least ``limit`` bytes.
-
-    File sizes come from the file system, summed only until the limit is
-    passed, so the check costs a handful of metadata calls and no job.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-        if total >= limit:
-            return True
-    return total >= limit
-
-
-def hot_keys(df: DataFrame, cols: Sequence[str], min_rows: int, max_keys: int) -> dict[str, list]:
-    """Keys holding at least ``min_rows`` rows, per column, from one aggregation.
-
-    At most ``max_keys`` keys per column come back to the driver, so the result
-    is bounded whatever the data.
-    """
-    out: dict[str, list] = {c: [] for c in cols}
-    if not cols:
-        return out
-    stacked = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("key")) for c in cols])
-        ).alias("k")
-    ).select("k.col", "k.key").where(F.col("key").isNotNull())
-    counts = stacked.groupBy("col", "key").count().where(F.col("count") >= min_rows)
-    for r in counts.orderBy(F.col("count").desc()).limit(max_keys * len(cols)).collect():
-        if len(out[r["col"]]) < max_keys:
-            out[r["col"]].append(r["key"])
-    return out
+# Parts that the events of one key are joined in.
+SPREAD = 16
+# Parts for events that match nothing.
+SPREAD_UNMATCHED = 1 << 20
 
 
 def lookup_as_of(
@@ -84,14 +37,12 @@ def lookup_as_of(
     out: str,
     dim_key: str | None = None,
     current_only: bool = False,
-    hot: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``out`` = the ``sk`` of the version of ``events[on]`` valid at ``events[ts]``, else 0.
 
     ``versions`` needs ``dim_key`` (default ``on``), ``valid_from``, ``valid_to``,
     ``is_current`` and ``sk``.  With ``current_only`` a version matches only if
     it is also flagged current, so an event inside a closed version gets 0.
-    ``hot`` lists keys to join map-side (see the module notes).
     """
     dim_key = dim_key or on
     v = versions.select(
@@ -105,27 +56,22 @@ def lookup_as_of(
         v = v.where(F.col("__cur"))
     v = v.drop("__cur")
 
-    def join(e: DataFrame, d: DataFrame) -> DataFrame:
-        cond = (
-            (F.col(on) == F.col("__k"))
-            & (F.col("__vf") <= F.col(ts))
-            & (F.col("__vt").isNull() | (F.col(ts) < F.col("__vt")))
-        )
-        return (
-            e.join(d, cond, "left")
-            .withColumn(out, F.coalesce(F.col("__sk"), F.lit(UNKNOWN_SK).cast("long")))
-            .drop("__k", "__vf", "__vt", "__sk")
-        )
-
-    if hot:
-        hot_versions = v.where(F.col("__k").isin(list(hot)))
-        limit = _conf_int(events, "maxBroadcastRows", MAX_BROADCAST_ROWS)
-        if hot_versions.limit(limit + 1).count() <= limit:
-            is_hot = F.col(on).isin(list(hot))
-            hot_part = join(events.where(is_hot), F.broadcast(hot_versions))
-            cold_part = join(events.where(~is_hot | F.col(on).isNull()), v.where(~F.col("__k").isin(list(hot))))
-            return hot_part.unionByName(cold_part)
-    return join(events, v)
+    v = v.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    matchable = F.col(on).isNotNull() & F.col(ts).isNotNull()
+    spread = F.xxhash64(on, ts)
+    part = F.when(matchable, F.pmod(spread, F.lit(SPREAD))).otherwise(SPREAD + F.pmod(spread, F.lit(SPREAD_UNMATCHED)))
+    cond = (
+        (F.col(on) == F.col("__k"))
+        & (F.col("__event_part") == F.col("__part"))
+        & (F.col("__vf") <= F.col(ts))
+        & (F.col("__vt").isNull() | (F.col(ts) < F.col("__vt")))
+    )
+    return (
+        events.withColumn("__event_part", part)
+        .join(v, cond, "left")
+        .withColumn(out, F.coalesce(F.col("__sk"), F.lit(UNKNOWN_SK).cast("long")))
+        .drop("__k", "__vf", "__vt", "__sk", "__part", "__event_part")
+    )
 
 
 def lookup_many_as_of(
@@ -133,23 +79,8 @@ def lookup_many_as_of(
     lookups: Sequence[tuple[DataFrame, str, str, str, str]],
     ts: str,
     current_only: bool = False,
-    skew_probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Several interval lookups on one event set, sharing one hot-key search.
-
-    Each lookup is ``(versions, on, dim_key, sk, out)``.  ``skew_probe`` is a
-    cheaper frame with the same key columns to count hot keys on (for example
-    the raw rows before de-duplication); it defaults to ``events``.
-    """
-    min_rows = _conf_int(events, "hotRows", HOT_ROWS)
-    max_keys = _conf_int(events, "maxHotKeys", MAX_HOT_KEYS)
-    probe = skew_probe if skew_probe is not None else events
-    if input_bytes_at_least(probe, _conf_int(events, "minProbeBytes", MIN_PROBE_BYTES)):
-        found = hot_keys(probe, [lk[1] for lk in lookups], min_rows, max_keys)
-    else:
-        found = {lk[1]: [] for lk in lookups}
+    """Several interval lookups on one event set; each is ``(versions, on, dim_key, sk, out)``."""
     for versions, on, dim_key, sk, out in lookups:
-        events = lookup_as_of(
-            events, versions, on, ts, sk, out, dim_key=dim_key, current_only=current_only, hot=found[on]
-        )
+        events = lookup_as_of(events, versions, on, ts, sk, out, dim_key=dim_key, current_only=current_only)
     return events

@@ -127,9 +127,6 @@ def build_fact(
         ],
         ts="event_ts",
         current_only=current_only,
-        skew_probe=rows.select(
-            F.col(spec.customer_id).alias("__customer_id"), F.col(spec.account_id).alias("__account_id")
-        ),
     )
     codes = channel_keys(ref_channel)
     if spec.channel.startswith("'"):

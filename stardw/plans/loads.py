@@ -41,7 +41,7 @@ def persist_fact(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
     """Write a fact partitioned by ``date_sk`` (sorted by its keys) and return it read back."""
     spark = df.sparkSession
     path = new_location(spark, name)
-    write_partitioned(df.select(*schema.fieldNames()), path, "date_sk", ["account_sk", "customer_sk"])
+    write_partitioned(df.select(*schema.fieldNames()), path, "date_sk", ["account_sk", "customer_sk", "event_id"])
     return read_table(spark, path, schema)
 
 

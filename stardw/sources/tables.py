@@ -2,15 +2,19 @@
 
 Plain Parquet has no transactions, so every table state is written to a new
 location and becomes visible only once Spark's job commit has written its
-``_SUCCESS`` marker.  Fact upserts rewrite only the days they touch, with
-dynamic partition overwrite.
+``_SUCCESS`` marker.  Fact upserts rewrite only the days they touch: the new
+days go to a folder of their own beside the table, and one small marker then
+names each rewritten day's folder.  Until the marker is there, readers see the
+old days, so a stop at any point loses nothing.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +78,15 @@ def write_version(spark: SparkSession, folder: str, version: int, text: str) ->
     write_marker(spark, f"{folder}/{version:012d}", text)
 
 
+def next_version(spark: SparkSession, folder: str) -> int:
+    """The number after the highest version recorded in ``folder``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return 0
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return max((int(n) + 1 for n in names if n.isdigit()), default=0)
+
+
 def read_latest_version(spark: SparkSession, folder: str) -> str | None:
     """The text of the highest version recorded in ``folder``, or None."""
     fs, p = _fs(spark, folder)
@@ -120,9 +133,31 @@ def with_day(df: DataFrame, ts: str, day: str) -> DataFrame:
     return df.withColumn(day, utc_date(ts))
 
 
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _day_text(part: str) -> Column:
+    """A day as the name of its folder has it."""
+    return F.coalesce(F.col(part).cast("string"), F.lit(_NO_DAY))
+
+
+def _rewritten(spark: SparkSession, path: str) -> dict:
+    """The part column and, for each day rewritten since the first write, its folder ("" if the day is empty now)."""
+    text = read_latest_version(spark, f"{path}.days")
+    return json.loads(text) if text else {}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with its declared schema, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    names = schema.fieldNames()
+    table, state = spark.read.schema(schema).parquet(path).select(*names), _rewritten(spark, path)
+    if not state:
+        return table
+    day, days = _day_text(state["part"]), state["days"]
+    runs = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(f"{path}.runs")
+    current = [f"{run}/{d}" for d, run in days.items() if run]
+    rewritten = runs.where(F.concat("run", F.lit("/"), day).isin(current)).select(*names)
+    return table.where(~day.isin(list(days))).unionByName(rewritten)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -143,10 +178,10 @@ def upsert_partitions(
 
     A touched day is a day of the batch or the old day of a key whose row is
     replaced (its time moved).  Each touched day is rewritten as its old rows
-    minus the replaced keys plus the batch rows; untouched days are not read
-    or written.  Running the same batch twice leaves the same table.  A day
-    that would become empty keeps its old files; write to a new location
-    when that matters.
+    minus the replaced keys plus the batch rows, and a day left without rows
+    drops out; untouched days are not written.  Running the same batch twice
+    leaves the same table.  The touched days, one value per calendar day at
+    most, are collected so that the scan of the old rows skips all others.
     """
     batch = batch.select(*schema.fieldNames())
     if not committed(spark, path):
@@ -155,17 +190,13 @@ def upsert_partitions(
     target = read_table(spark, path, schema)
     keys = batch.select(key).distinct()
     moved_days = target.select(key, part).join(keys, key, "left_semi").select(part)
-    touched = batch.select(part).unionByName(moved_days).distinct()
-    kept = (
-        target.join(F.broadcast(touched).alias("t"), target[part].eqNullSafe(F.col(f"t.{part}")), "left_semi")
-        .join(keys, key, "left_anti")
-    )
-    new_days = kept.unionByName(batch)
-    (
-        new_days.repartitionByRange(write_tasks(spark), part, *cluster_by)
-        .sortWithinPartitions(part, *cluster_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
+    touched = [r[0] for r in batch.select(part).unionByName(moved_days).select(_day_text(part)).distinct().collect()]
+    if not touched:
+        return
+    kept = target.where(_day_text(part).isin(touched)).join(keys, key, "left_anti")
+    run = uuid.uuid4().hex
+    folder = f"{path}.runs/run={run}"
+    write_partitioned(kept.unionByName(batch), folder, part, [*cluster_by, key])
+    filled = {name.split("=", 1)[1] for name in list_dirs(spark, folder) if "=" in name}
+    days = _rewritten(spark, path).get("days", {}) | {d: run if d in filled else "" for d in touched}
+    write_version(spark, f"{path}.days", next_version(spark, f"{path}.days"), json.dumps({"part": part, "days": days}))

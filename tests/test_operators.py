@@ -19,6 +19,7 @@ from stardw.operators.dedup import latest_delivery, latest_history_row
 from stardw.operators.scd import scd1_merge, scd2_initial, scd2_merge, scd3_merge, unknown_row, versions_from_history
 from stardw.plans.dimensions import build_calendar
 from stardw.session import new_location
+from stardw.sources import tables
 from stardw.sources.tables import read_table, upsert_partitions
 
 
@@ -233,29 +234,18 @@ def test_interval_lookup(spark):
     assert dict(rows(cur, "event_id", "out"))["e2"] == 0
 
 
-def test_hot_key_split_gives_the_same_keys(spark):
-    plain = lookup_as_of(_events(spark), _versions(spark), "id", "ts", "sk", "out")
-    split = lookup_as_of(_events(spark), _versions(spark), "id", "ts", "sk", "out", hot=["A"])
-    assert rows(split, "event_id", "out") == rows(plain, "event_id", "out")
-
-
-def test_hot_keys_are_split_out_when_the_probe_runs(spark):
-    from stardw.operators.asof import lookup_many_as_of
-
-    events = _events(spark)
-    spark.conf.set("stardw.skew.hotRows", "2")
-    spark.conf.set("stardw.skew.minProbeBytes", "0")
-    try:
-        out = lookup_many_as_of(events, [(_versions(spark), "id", "id", "sk", "out")], "ts")
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            out.explain("formatted")
-        got = dict(rows(out, "event_id", "out"))
-    finally:
-        spark.conf.unset("stardw.skew.hotRows")
-        spark.conf.unset("stardw.skew.minProbeBytes")
-    assert got == {"e1": 2, "e2": 1, "e3": 0, "e4": 0, "e5": 0, "e6": 0}
-    assert "Union" in buf.getvalue() and "BroadcastHashJoin" in buf.getvalue()
+def test_interval_lookup_spreads_a_dominant_key_and_null_keys(spark):
+    events = spark.range(3000).selectExpr(
+        "id AS event_id", "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 50 = 1 THEN 'B' ELSE 'A' END AS id",
+        "CASE WHEN id % 7 > 0 THEN timestamp'2024-12-31 12:00:00' + make_interval(0, 0, 0, 0, 0, id) END AS ts",
+    )
+    versions = _versions(spark)
+    plain = events.join(
+        versions.withColumnRenamed("id", "k"),
+        F.expr("id = k AND valid_from <= ts AND (valid_to IS NULL OR ts < valid_to)"), "left",
+    ).select("event_id", F.coalesce("sk", F.lit(0)).alias("out"))
+    found = lookup_as_of(events, versions, "id", "ts", "sk", "out")
+    assert rows(found, "event_id", "out") == rows(plain, "event_id", "out")
 
 
 def test_interval_lookup_is_a_hash_join(spark):
@@ -293,3 +283,25 @@ def test_upsert_moves_a_key_to_its_new_day_and_is_idempotent(spark):
     upsert_partitions(spark, path, batch, "event_id", schema)
     twice = rows(read_table(spark, path, schema), "event_id", "v", "date_sk")
     assert once == twice == [("e1", 10, date(2025, 1, 2)), ("e2", 2, date(2025, 1, 1)), ("e3", 30, None)]
+
+
+def test_upsert_empties_a_day_and_survives_a_stop(spark, monkeypatch):
+    schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("v", T.LongType()),
+                           T.StructField("date_sk", T.DateType())])
+    path = new_location(spark, "test_upsert")
+    upsert_partitions(spark, path, spark.createDataFrame([("e1", 1, date(2025, 1, 1)), ("e2", 2, date(2025, 1, 3))], schema),
+                      "event_id", schema)
+    moved = spark.createDataFrame([("e1", 10, date(2025, 1, 2))], schema)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the marker")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "write_version", stop)
+        with pytest.raises(RuntimeError):
+            upsert_partitions(spark, path, moved, "event_id", schema)
+    before = rows(read_table(spark, path, schema), "event_id", "v", "date_sk")
+    assert before == [("e1", 1, date(2025, 1, 1)), ("e2", 2, date(2025, 1, 3))]
+    upsert_partitions(spark, path, moved, "event_id", schema)
+    after = rows(read_table(spark, path, schema), "event_id", "v", "date_sk")
+    assert after == [("e1", 10, date(2025, 1, 2)), ("e2", 2, date(2025, 1, 3))]
