@@ -310,6 +310,9 @@ def star_query_any_grouping(
         "bv": bank.fact("fact_balance_view"),
         "ao": bank.fact("fact_account_open"),
     }
+    if "dest_bank_code" in by:  # only transfers have one
+        none = F.lit(None).cast("string")
+        facts = {k: f if "dest_bank_code" in f.columns else f.withColumn("dest_bank_code", none) for k, f in facts.items()}
     measures = [
         Measure("deposits", "dep", "count"), Measure("deposit_amount", "dep", "sum", "amount"),
         Measure("withdrawals", "wd", "count"), Measure("withdrawal_amount", "wd", "sum", "amount"),

@@ -13,9 +13,11 @@ from stardw.functions.keys import utc_date, utc_instant
 from stardw.operators.dedup import latest_delivery
 from stardw.plans import approx, atm, incremental, loads, marts, quality, raw_layer, refresh
 from stardw.plans import dimensions as dims
+from stardw.plans.facts import FACTS
 from stardw.plans.warehouse import Bank
 from stardw.schemas import DIM_CUSTOMER
 from stardw.session import new_location
+from stardw.sources import tables
 from stardw.sources.raw import RawTables, read_raw
 from stardw.streaming import loads as streaming
 from tests import compare
@@ -234,3 +236,26 @@ def test_stream_totals_follow_corrections(spark, odd):
                                  quality.audit_history_intervals, quality.audit_source_grain])
 def test_reports_run_on_odd_rows(spark, odd, job):
     assert job(spark, odd).count() > 0
+
+
+@pytest.mark.parametrize("name", ["fact_withdrawal", "fact_transfer", "fact_balance_view", "fact_account_open"])
+def test_incremental_load_adds_rows_after_the_mark_only(spark, small, name):
+    """The stored fact is the first build, replaced or extended by the events after its mark; a rerun changes nothing."""
+    bank, spec = Bank(spark, small), FACTS[name]
+    source = getattr(bank.raw, spec.source)
+    path = new_location(spark, "test_incremental")
+    stored = {r.event_id: r for r in incremental.incremental_load(spark, small, name, path=path).collect()}
+    early = bank.fact(name, source=source.where(F.col("_ingested_at") < F.lit(incremental.INCREMENTAL_CUTOFF)))
+    expected = {r.event_id: r for r in early.select(*spec.schema.fieldNames()).collect()}
+    mark = max(r.event_ts for r in expected.values() if r.event_ts is not None)
+    later = bank.fact(name, source=source.where(F.col(spec.event_ts) > F.lit(mark))).select(*spec.schema.fieldNames())
+    expected |= {r.event_id: r for r in later.collect()}
+    assert stored == expected
+    incremental.incremental_run(bank, name, path, source)
+    assert {r.event_id: r for r in tables.read_table(spark, path, spec.schema).collect()} == expected
+
+
+def test_star_query_by_an_attribute_that_one_fact_has(spark, small):
+    found = marts.star_query_any_grouping(spark, small, by=("dest_bank_code",), subtotals=False).collect()
+    transfers = Bank(spark, small).fact("fact_transfer").groupBy("dest_bank_code").count().collect()
+    assert {r.dest_bank_code: r.transfers for r in found if r.transfers} == {r[0]: r[1] for r in transfers}
