@@ -2,14 +2,17 @@
 
 A delivery is read with the table's declared schema (no inference), rows
 missing a required column go to a quarantine with the reason, and the rest
-is written partitioned by ``(_delivery, day)`` and clustered by the table's
-keys.  Re-running a delivery overwrites exactly that delivery's partitions
-(dynamic partition overwrite), so it replaces rather than doubles; other
-deliveries are never touched.
+is written partitioned by day and clustered by the table's keys.  Every landing
+goes to a folder of its own, and one small marker then names the current folder
+of each delivery.  So landing a delivery again replaces it whole, days and
+quarantined rows that it no longer has included, and a stop before the marker
+leaves the earlier landing readable.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,9 +23,7 @@ from pyspark.sql import types as T
 from stardw.functions.keys import utc_date
 from stardw.schemas import RAW_SCHEMAS, REQUIRED
 from stardw.sources.raw import read_raw
-from stardw.sources.tables import write_tasks
-
-DELIVERY = "_delivery"
+from stardw.sources.tables import next_version, read_latest_version, write_partitioned, write_version
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,11 @@ def quarantine_reason(required: Sequence[str]) -> F.Column:
     return reason
 
 
+def _current_runs(spark: SparkSession, target: str, table: str) -> dict[str, str]:
+    """The folder that holds each delivery's current landing."""
+    return json.loads(read_latest_version(spark, f"{target}/{table}.deliveries") or "{}")
+
+
 def land(
     delivery: DataFrame,
     spec: LandingSpec,
@@ -62,44 +68,42 @@ def land(
 ) -> None:
     """Land one delivery of ``spec.table`` under ``target``.
 
-    Good rows go to ``target/<table>``, partitioned by delivery and day and
-    sorted by the cluster keys; rows missing a required column go to
-    ``target/_quarantine/<table>`` with a ``reason``.  Both writes replace
-    only this delivery's partitions.
+    Good rows go to ``target/<table>``, partitioned by day and sorted by the
+    cluster keys; rows missing a required column go to
+    ``target/_quarantine/<table>`` with a ``reason``.  Both replace what the
+    same delivery landed before.  Deliveries of one table land one at a time.
     """
-    required = REQUIRED[spec.table]
-    tagged = delivery.withColumn("__reason", quarantine_reason(required)).withColumn(
-        DELIVERY, F.lit(delivery_id)
-    )
-    good = tagged.where(F.col("__reason").isNull()).drop("__reason").withColumn(
-        spec.day_col, utc_date(spec.time_col)
-    )
-    bad = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
-    order = [spec.day_col, *spec.cluster_by]
-    (
-        good.repartitionByRange(write_tasks(delivery.sparkSession), *order)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DELIVERY, spec.day_col)
-        .parquet(f"{target}/{spec.table}")
-    )
-    (
-        bad.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DELIVERY)
-        .parquet(f"{target}/_quarantine/{spec.table}")
-    )
+    spark, required = delivery.sparkSession, REQUIRED[spec.table]
+    tagged = delivery.withColumn("reason", quarantine_reason(required))
+    good = tagged.where(F.col("reason").isNull()).drop("reason").withColumn(spec.day_col, utc_date(spec.time_col))
+    run = uuid.uuid4().hex
+    # The row's id comes last, so that one account's day can be split between tasks.
+    order = [*spec.cluster_by, *(c for c in required if c not in spec.cluster_by)]
+    write_partitioned(good, f"{target}/{spec.table}/run={run}", spec.day_col, order)
+    tagged.where(F.col("reason").isNotNull()).write.parquet(f"{target}/_quarantine/{spec.table}/run={run}")
+    marker = f"{target}/{spec.table}.deliveries"
+    runs = _current_runs(spark, target, spec.table) | {delivery_id: run}
+    write_version(spark, marker, next_version(spark, marker), json.dumps(runs))
+
+
+def _read_current(spark: SparkSession, target: str, table: str, folder: str, extra: T.StructField) -> DataFrame:
+    schema = T.StructType([*RAW_SCHEMAS[table].fields, extra])
+    runs = _current_runs(spark, target, table).values()
+    if not runs:
+        return spark.createDataFrame([], schema)
+    current = spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/run={run}" for run in runs])
+    return current.select(*schema.fieldNames())
 
 
 def read_landed(spark: SparkSession, target: str, table: str) -> DataFrame:
     """Every landed row of ``table`` with its declared columns plus its day column."""
-    spec = LANDING[table]
-    schema = T.StructType(
-        RAW_SCHEMAS[table].fields + [T.StructField(spec.day_col, T.DateType()), T.StructField(DELIVERY, T.StringType())]
-    )
-    df = spark.read.schema(schema).parquet(f"{target}/{table}")
-    return df.select(*RAW_SCHEMAS[table].fieldNames(), spec.day_col)
+    day = T.StructField(LANDING[table].day_col, T.DateType())
+    return _read_current(spark, target, table, f"{target}/{table}", day)
+
+
+def read_quarantine(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """Every row of ``table`` that was not landed, with the ``reason``."""
+    return _read_current(spark, target, table, f"{target}/_quarantine/{table}", T.StructField("reason", T.StringType()))
 
 
 def land_table(spark: SparkSession, root: str, table: str, target: str, delivery_id: str | None = None) -> DataFrame:

@@ -185,7 +185,7 @@ def upsert_partitions(
     """
     batch = batch.select(*schema.fieldNames())
     if not committed(spark, path):
-        write_partitioned(batch, path, part, cluster_by, mode="overwrite")
+        write_partitioned(batch, path, part, [*cluster_by, key], mode="overwrite")
         return
     target = read_table(spark, path, schema)
     keys = batch.select(key).distinct()

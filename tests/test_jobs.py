@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from stardw.plans import approx, atm, incremental, loads, marts, quality, raw_la
 from stardw.plans import dimensions as dims
 from stardw.plans.facts import FACTS
 from stardw.plans.warehouse import Bank
-from stardw.schemas import DIM_CUSTOMER
+from stardw.schemas import DIM_CUSTOMER, RAW_SCHEMAS
 from stardw.session import new_location
-from stardw.sources import tables
+from stardw.sources import landing, tables
 from stardw.sources.raw import RawTables, read_raw
 from stardw.streaming import loads as streaming
 from tests import compare
@@ -213,10 +213,10 @@ def test_stream_restart_equals_the_batch_build(spark, odd):
     state = new_location(spark, "test_stream")
     for p in parts[:2]:
         p.coalesce(1).write.mode("append").parquet(folder)
-    streaming.stream_fact(spark, odd, "fact_deposit", folder, state)
+    streaming.stream_fact(spark, odd, "fact_deposit", folder, state, files_per_batch=1)
     for p in parts[2:]:
         p.coalesce(1).write.mode("append").parquet(folder)
-    got = compare.rows_of_spark(streaming.stream_fact(spark, odd, "fact_deposit", folder, state))
+    got = compare.rows_of_spark(streaming.stream_fact(spark, odd, "fact_deposit", folder, state, files_per_batch=1))
     assert got == compare.rows_of_spark(Bank(spark, odd).fact("fact_deposit"))
 
 
@@ -224,7 +224,7 @@ def test_stream_totals_follow_corrections(spark, odd):
     folder, parts = _arrivals(spark, odd, "ledger_txn", 3)
     for p in parts:
         p.coalesce(1).write.mode("append").parquet(folder)
-    got = streaming.stream_daily_deposit_totals(spark, folder, new_location(spark, "test_totals"))
+    got = streaming.stream_daily_deposit_totals(spark, folder, new_location(spark, "test_totals"), files_per_batch=1)
     deposits = latest_delivery(read_raw(spark, odd, "ledger_txn").where("txn_type_code = 'DEPOSIT'"), "txn_id")
     want = deposits.groupBy(utc_date("event_ts").alias("event_date"), "channel_code").agg(
         F.count(F.lit(1)).alias("deposits"), F.sum("amount").alias("amount_total"),
@@ -259,3 +259,80 @@ def test_star_query_by_an_attribute_that_one_fact_has(spark, small):
     found = marts.star_query_any_grouping(spark, small, by=("dest_bank_code",), subtotals=False).collect()
     transfers = Bank(spark, small).fact("fact_transfer").groupBy("dest_bank_code").count().collect()
     assert {r.dest_bank_code: r.transfers for r in found if r.transfers} == {r[0]: r[1] for r in transfers}
+
+
+def _ledger(spark, *rows):
+    """Ledger rows made up for a test, from (txn_id, account_id, day of January 2025, landing hour)."""
+    fields = RAW_SCHEMAS["ledger_txn"]
+    known = [
+        {"txn_id": t, "account_id": a, "txn_type_code": "DEPOSIT", "channel_code": "ATM", "event_ts": datetime(2025, 1, day, 12),
+         "_ingested_at": datetime(2025, 2, 1, hour)}
+        for t, a, day, hour in rows
+    ]
+    return spark.createDataFrame([tuple(r.get(name) for name in fields.fieldNames()) for r in known], fields)
+
+
+def test_a_corrected_delivery_replaces_the_earlier_one_whole(spark, monkeypatch):
+    target, spec = new_location(spark, "test_landing"), landing.LANDING["ledger_txn"]
+
+    def landed():
+        return sorted((r.txn_id, r.event_date.day) for r in landing.read_landed(spark, target, "ledger_txn").collect())
+
+    def refused():
+        return [(r.account_id, r.reason) for r in landing.read_quarantine(spark, target, "ledger_txn").collect()]
+
+    landing.land(_ledger(spark, ("t1", "a", 1, 0), ("t2", "a", 2, 0), (None, "b", 3, 0)), spec, target, "monday")
+    landing.land(_ledger(spark, ("t9", "a", 1, 0)), spec, target, "tuesday")
+    assert landed() == [("t1", 1), ("t2", 2), ("t9", 1)]
+    assert refused() == [("b", "txn_id is null")]
+    corrected = _ledger(spark, ("t1", "a", 3, 1), ("t2", "a", 3, 1))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the marker")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, "write_version", stop)
+        with pytest.raises(RuntimeError):
+            landing.land(corrected, spec, target, "monday")
+    assert landed() == [("t1", 1), ("t2", 2), ("t9", 1)]
+    landing.land(corrected, spec, target, "monday")
+    assert landed() == [("t1", 3), ("t2", 3), ("t9", 1)]
+    assert refused() == []
+
+
+def test_stream_totals_after_a_stop_between_state_and_totals(spark, monkeypatch):
+    """A deposit moves to another day; the stream stops after its state changed and before the totals did."""
+    folder, state = new_location(spark, "test_arrivals"), new_location(spark, "test_totals")
+    _ledger(spark, ("t1", "a", 1, 0), ("t2", "a", 1, 0), ("t3", "a", 2, 0)).coalesce(1).write.mode("append").parquet(folder)
+    streaming.stream_daily_deposit_totals(spark, folder, state)
+    _ledger(spark, ("t1", "a", 2, 1)).coalesce(1).write.mode("append").parquet(folder)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the totals")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streaming.SmallTable, "replace", stop)
+        with pytest.raises(Exception, match="stopped before the totals"):
+            streaming.stream_daily_deposit_totals(spark, folder, state)
+    totals = streaming.stream_daily_deposit_totals(spark, folder, state).collect()
+    assert sorted((r.event_date.day, r.deposits) for r in totals) == [(1, 1), (2, 2)]
+
+
+def test_stream_of_the_ledger_keeps_one_row_when_a_correction_empties_a_day(spark):
+    folder, state = new_location(spark, "test_arrivals"), new_location(spark, "test_ledger")
+    _ledger(spark, ("t1", "a", 1, 0), ("t2", "a", 2, 0)).coalesce(1).write.mode("append").parquet(folder)
+    streaming.stream_land_ledger(spark, folder, state)
+    _ledger(spark, ("t1", "a", 3, 1)).coalesce(1).write.mode("append").parquet(folder)
+    found = streaming.stream_land_ledger(spark, folder, state).collect()
+    assert sorted((r.txn_id, r.event_ts.day) for r in found) == [("t1", 3), ("t2", 2)]
+
+
+def test_watermarked_totals_count_rows_as_delivered(spark):
+    folder = new_location(spark, "test_arrivals")
+    _ledger(spark, ("t1", "a", 1, 0), ("t1", "a", 1, 0), ("t2", "a", 20, 0)).coalesce(1).write.mode("append").parquet(folder)
+    state = new_location(spark, "test_watermark")
+    streaming.stream_deposit_totals_with_watermark(spark, folder, state)
+    # the 1st is over three days behind the newest event by now; the 19th is not
+    _ledger(spark, ("t3", "a", 1, 1), ("t4", "a", 19, 1)).coalesce(1).write.mode("append").parquet(folder)
+    totals = streaming.stream_deposit_totals_with_watermark(spark, folder, state).collect()
+    assert sorted((r.event_date.day, r.deposits) for r in totals) == [(1, 2), (19, 1), (20, 1)]
