@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardw.llm.components import components
+from stardw.llm.components import stars
 from stardw.llm.storage import saved
 from stardw.llm.wordhash import mix, word_hashes
 
@@ -260,7 +260,7 @@ def near_duplicates(
     sets = saved(_sets(docs.join(candidates, "id", "left_semi"), words), "shingle_sets")
     first = saved(likely_of(members.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()), "first_pairs")
     links = saved(copies.select("first_id", "id").toDF("a", "b").union(linked(first)), "first_links")
-    groups = saved(components(links), "first_components")
+    groups = stars(links)
 
     placed = members.join(groups, members.id == groups.node, "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     placed = saved(placed, "placed_members")
@@ -273,7 +273,7 @@ def near_duplicates(
     near = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     second = likely_of(near).union(_across_blocks(open_members.where(F.col("n") > SMALL_GROUP), sets, similarity, miss)).distinct()
     more = linked(saved(second.join(first, ["a", "b"], "left_anti"), "second_pairs"))
-    groups = saved(components(saved(links.union(more), "links")), "components")
+    groups = stars(saved(groups.union(more), "links"))
 
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return found.join(groups, found.id == groups.node, "left").select(
