@@ -190,31 +190,36 @@ def _across_blocks(open_members: DataFrame, sets: DataFrame, similarity: float,
 
     ``open_members`` has (band, id, component, main, n).  Members outside the
     group's main component are dealt into blocks, and so are all members; each
-    task compares one block with another.
+    task compares one block with another.  Documents that share several such
+    groups are paired in the first of them only.
     """
     least = least_matches(similarity, miss, LONG)[LONG]
-    signed = open_members.join(_long_signatures(sets.join(open_members.select("id").distinct(), "id", "left_semi")), "id")
+    groups = open_members.groupBy("id").agg(F.collect_set("band").alias("bands"))  # one for each band at most
+    signed = open_members.join(_long_signatures(sets.join(groups, "id", "left_semi")), "id").join(groups, "id")
+    signed = signed.withColumn("earlier", F.filter("bands", lambda band: band < F.col("band")))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     mine, all_blocks = F.pmod(F.hash("id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    there = signed.select("band", "id", "component", "long", mine.alias("block"), all_blocks.alias("asking"))
-    asking = saved(
-        signed.where("component <> main").select("band", "id", "component", "long", all_blocks.alias("block"), mine.alias("asking")), "asking"
-    )
+    columns = ["band", "id", "component", "main", "long", "earlier"]
+    there = signed.select(*columns, mine.alias("block"), all_blocks.alias("asking"))
+    asking = saved(signed.where("component <> main").select(*columns, all_blocks.alias("block"), mine.alias("asking")), "asking")
 
     def compare(asked: pa.Table, others: pa.Table) -> pa.Table:
         schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
         if not len(asked) or not len(others):
             return schema.empty_table()
         signs = np.frombuffer(b"".join(others["long"].to_pylist()), np.uint8).reshape(-1, LONG)
-        ids, component = others["id"].to_numpy(), others["component"].to_numpy()
+        ids, component, earlier = others["id"].to_numpy(), others["component"].to_numpy(), others["earlier"].to_pylist()
+        in_main = component == others["main"][0].as_py()
         found = []
-        for i, own, sign in zip(asked["id"].to_pylist(), asked["component"].to_pylist(), asked["long"].to_pylist(), strict=True):
+        for i, own, sign, before in zip(*(asked[c].to_pylist() for c in ("id", "component", "long", "earlier")), strict=True):
             near = np.count_nonzero(signs == np.frombuffer(sign, np.uint8), axis=1) >= least
-            found += [(min(i, j), max(i, j)) for j in ids[near & (component != own)].tolist()]
+            near &= (component != own) & (in_main | (ids > i))  # two documents outside the main component both ask
+            new = set(before).isdisjoint
+            found += [(min(i, int(ids[k])), max(i, int(ids[k]))) for k in np.flatnonzero(near) if new(earlier[k])]
         return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], schema=schema)
 
     keys = ["band", "block", "asking"]
-    return asking.groupBy(*keys).cogroup(there.groupBy(*keys)).applyInArrow(compare, "a long, b long").distinct()
+    return asking.groupBy(*keys).cogroup(there.groupBy(*keys)).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
