@@ -265,8 +265,8 @@ def nightly_warehouse_refresh(
 
     Steps, in three waves: land the raw deliveries; build the dimensions
     (Type 2 from history, Type 1 from a single load at ``as_of``, the
-    calendar replaced whole); build the five facts partitioned by
-    ``date_sk``.  The steps of a wave are independent and run as concurrent
+    calendar replaced whole); build the five facts from the committed
+    dimensions, partitioned by ``date_sk``.  The steps of a wave are independent and run as concurrent
     Spark jobs (``parallel_steps`` at a time).  Each table is written to a
     new folder and committed by a marker naming it; a rerun with the same
     ``state`` skips committed steps.  Returns each table's row count.
@@ -318,6 +318,8 @@ def nightly_warehouse_refresh(
     for name in dims_left:
         builders[name]()
     _in_parallel(table_step, list(schemas), parallel_steps)
+    for name in ("dim_customer", "dim_account"):
+        bank.use_saved(name, read_table(spark, paths[name], schemas[name]))
     facts_left = todo([n for n in WAREHOUSE_TABLES if n not in schemas])
     for name in facts_left:
         bank.fact(name)

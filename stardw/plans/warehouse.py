@@ -62,6 +62,10 @@ class Bank:
             return build()
         return self._once(f"{name}/{current_only}", build)
 
+    def use_saved(self, name: str, frame: DataFrame) -> None:
+        """Take ``frame`` as table ``name`` from now on instead of building it from raw tables."""
+        self._frames[name] = frame
+
     def _once(self, key: str, make) -> DataFrame:
         # One lazy DataFrame per table and instance: later uses share its plan.
         if key not in self._frames:

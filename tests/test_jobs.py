@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stardw.functions.keys import utc_date, utc_instant
 from stardw.operators.dedup import latest_delivery
-from stardw.plans import approx, atm, incremental, loads, marts, quality, raw_layer, refresh
+from stardw.plans import approx, atm, incremental, loads, marts, quality, raw_layer, refresh, warehouse
 from stardw.plans import dimensions as dims
 from stardw.plans.facts import FACTS
 from stardw.plans.warehouse import Bank
@@ -336,3 +336,29 @@ def test_watermarked_totals_count_rows_as_delivered(spark):
     _ledger(spark, ("t3", "a", 1, 1), ("t4", "a", 19, 1)).coalesce(1).write.mode("append").parquet(folder)
     totals = streaming.stream_deposit_totals_with_watermark(spark, folder, state).collect()
     assert sorted((r.event_date.day, r.deposits) for r in totals) == [(1, 2), (19, 1), (20, 1)]
+
+
+def test_nightly_refresh_resumes_after_the_dimensions(spark, small, monkeypatch):
+    state = new_location(spark, "nightly_test")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "build_fact", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.nightly_warehouse_refresh(spark, small, state=state)
+    with monkeypatch.context() as patch:  # the dimensions are built once: facts read the committed ones
+        patch.setattr(warehouse, "dim_customer_from_history", stop)
+        patch.setattr(warehouse, "dim_account_from_history", stop)
+        counts = {r.table_name: r.row_count for r in refresh.nightly_warehouse_refresh(spark, small, state=state).collect()}
+
+    bank = Bank(spark, small)
+    assert counts["dim_customer"] == bank.dim_customer().count()
+    assert counts["dim_account"] == bank.dim_account().count()
+    for name in ("fact_deposit", "fact_transfer"):
+        path = tables.read_marker(spark, f"{state}/commits/{name}")
+        keys = ["event_id", "customer_sk", "account_sk"]
+        saved, built = tables.read_table(spark, path, FACTS[name].schema).select(*keys), bank.fact(name).select(*keys)
+        assert counts[name] == built.count() > 0
+        assert saved.exceptAll(built).isEmpty()
