@@ -68,7 +68,9 @@ class WordTokenizer:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        cut = [(_normal(m[1]), m[2]) if (m := _SIMPLE.fullmatch(w)) else (w, "") for w in words]
+        simple = [(w, _SIMPLE.fullmatch(w)) for w in words]
+        # a word that ends in a combining mark is one piece with the punctuation behind it
+        cut = [(x, m[2]) if m and (x := _normal(m[1])).isalpha() else (w, "") for w, m in simple]
         new = list({part for pair in cut for part in pair if part and part not in self.parts})
         tokenize = self.tokenizer.model.tokenize  # a normal word of letters is one piece
         plain = [x for x in new if x.isalpha() and x == _normal(x)]

@@ -110,11 +110,13 @@ def test_packed_values_round_trip(high):
 def test_token_files_hold_the_tokenizers_ids(spark, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain, at = Tokenizer.from_file(path), 0
-    found = sorted(tokens.tokenized(odd_docs, path).collect(), key=lambda r: r.start)
+    marks = "BELGESİ. belgesİ, \u091c\u095c, \u091c\u0921\u093c! x². Ⅷ; ÉTÉ?"  # some end in a combining mark before punctuation
+    docs = odd_docs.union(spark.createDataFrame([(8, marks, "d"), (9, "after", "d")], DOCS))
+    found = sorted(tokens.tokenized(docs, path).collect(), key=lambda r: r.start)
     texts = defaultdict(list)
-    for r in odd_docs.collect():
+    for r in docs.collect():
         texts[r.doc_id].append(r.text or "")
-    assert [r.doc_id for r in found] == sorted((r.doc_id for r in odd_docs.collect()), key=lambda i: -1 if i is None else i)
+    assert [r.doc_id for r in found] == sorted((r.doc_id for r in docs.collect()), key=lambda i: -1 if i is None else i)
     for r in found:
         ids = np.array([*plain.encode(texts[r.doc_id].pop(), add_special_tokens=False).ids, 1], "<u4")
         assert (r.start, r.n_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(ids.tobytes()))
