@@ -1,9 +1,10 @@
 """License notices in texts, by ordered signature rules in column expressions.
 
 A text is compared as its words, in lower case and joined by single spaces.
-Three base phrases are counted wherever they stand.  Beyond them, several
-hundred rules describe how licenses are granted, tagged or named.  A rule is
-tried only on texts that have its keyword.  Where detections overlap, one that
+Three base phrases are counted wherever they stand.  Beyond them, rules find
+sentences of the license texts themselves, SPDX tags by their identifiers, and
+names of licenses with their versions.  A rule is tried only on texts that have
+its keyword, which is a part of all that it can match.  Where detections overlap, one that
 lies inside another is dropped, and of two that cross the one of higher
 priority stays.
 
@@ -22,32 +23,34 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 
 #: Label, keyword, name as a pattern over words, versions ("" for none).
 FAMILIES = [
-    ("apache", "apache", "apache(?: software)? license", ["1.0", "1.1", "2.0", ""]),
-    ("mit", "mit", "mit license", [""]),
-    ("mit", "expat", "expat license", [""]),
-    ("mit", "x11", "x11 license", [""]),
+    ("apache", " apache", "apache(?: software)? license", ["1.0", "1.1", "2.0", ""]),
+    ("mit", " mit license", "mit license", [""]),
+    ("mit", " expat license", "expat license", [""]),
+    ("mit", " x11 license", "x11 license", [""]),
     ("bsd", "bsd", "(?:(?:2|two|3|three|4|four) clause )?bsd(?: (?:2|3|4) clause)?(?: style)? license", [""]),
-    ("isc", "isc", "isc license", [""]),
-    ("gpl", "gpl", "(?:gnu )?gpl", ["1", "2", "3", "1.0", "2.0", "3.0", ""]),
-    ("gpl", "general", "(?:gnu )?general public license", ["1", "2", "3", "1.0", "2.0", "3.0", ""]),
-    ("lgpl", "lgpl", "(?:gnu )?lgpl", ["2", "2.1", "3", "2.0", "3.0", ""]),
-    ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public license", ["2", "2.1", "3", "2.0", "3.0", ""]),
-    ("agpl", "agpl", "(?:gnu )?agpl", ["3", "3.0", ""]),
-    ("agpl", "affero", "(?:gnu )?affero general public license", ["1", "3", "1.0", "3.0", ""]),
-    ("gfdl", "documentation", "(?:gnu )?free documentation license", ["1.1", "1.2", "1.3", ""]),
-    ("mpl", "mozilla", "mozilla public license", ["1.0", "1.1", "2.0", ""]),
-    ("epl", "eclipse", "eclipse public license", ["1.0", "2.0", ""]),
-    ("cddl", "cddl", "cddl", ["1.0", "1.1", ""]),
-    ("eupl", "eupl", "eupl", ["1.0", "1.1", "1.2", ""]),
-    ("artistic", "artistic", "artistic license", ["1.0", "2.0", ""]),
-    ("bsl", "boost", "boost software license", ["1.0", ""]),
-    ("ofl", "font", "(?:sil )?open font license", ["1.0", "1.1", ""]),
-    ("odbl", "database", "open database license", ["1.0", ""]),
-    ("unlicense", "unlicense", "(?:the )?unlicense", [""]),
-    ("wtfpl", "wtfpl", "wtfpl", [""]),
-    ("zlib", "zlib", "zlib(?: libpng)? license", [""]),
-    ("cc0", "cc0", "cc0", ["1.0", ""]),
-    ("public-domain", "domain", "public domain", [""]),
+    ("isc", " isc license", "isc license", [""]),
+    ("gpl", " gpl", "(?:gnu )?gpl", ["1", "2", "3", "1.0", "2.0", "3.0", ""]),
+    ("gpl", " general public license", "(?:gnu )?general public license", ["1", "2", "3", "1.0", "2.0", "3.0", ""]),
+    ("lgpl", " lgpl", "(?:gnu )?lgpl", ["2", "2.1", "3", "2.0", "3.0", ""]),
+    ("lgpl", " general public license", "(?:gnu )?(?:lesser|library) general public license", ["2", "2.1", "3", "2.0", "3.0", ""]),
+    ("agpl", " agpl", "(?:gnu )?agpl", ["3", "3.0", ""]),
+    ("agpl", " affero", "(?:gnu )?affero general public license", ["1", "3", "1.0", "3.0", ""]),
+    ("gfdl", " free documentation license", "(?:gnu )?free documentation license", ["1.1", "1.2", "1.3", ""]),
+    ("mpl", " mozilla public license", "mozilla public license", ["1.0", "1.1", "2.0", ""]),
+    ("mpl", " mpl", "mpl", ["1.0", "1.1", "2.0"]),
+    ("epl", " eclipse public license", "eclipse public license", ["1.0", "2.0", ""]),
+    ("epl", " epl", "epl", ["1.0", "2.0"]),
+    ("cddl", " cddl", "cddl", ["1.0", "1.1", ""]),
+    ("eupl", " eupl", "eupl", ["1.0", "1.1", "1.2", ""]),
+    ("artistic", " artistic license", "artistic license", ["1.0", "2.0", ""]),
+    ("bsl", " boost software license", "boost software license", ["1.0", ""]),
+    ("ofl", " open font license", "(?:sil )?open font license", ["1.0", "1.1", ""]),
+    ("odbl", " open database license", "open database license", ["1.0", ""]),
+    ("unlicense", " unlicense", "(?:the )?unlicense", [""]),
+    ("wtfpl", " wtfpl", "wtfpl", [""]),
+    ("zlib", " zlib", "zlib(?: libpng)? license", [""]),
+    ("cc0", " cc0", "cc0", ["1.0", ""]),
+    ("public-domain", " public domain", "public domain", [""]),
 ]
 #: Creative Commons terms: tag and full name.
 TERMS = {
@@ -58,32 +61,87 @@ TERMS = {
     "by-nc-sa": "attribution non ?commercial share ?alike",
     "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s",
 }
-#: Names that are also ordinary words count only behind an SPDX tag.
-TAGS = {"mit": "mit", "isc": "isc", "apache 2 0": "apache-2.0", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd"}
 for _tag, _name in TERMS.items():
     _versions = ["1.0", "2.0", "2.5", "3.0", "4.0", ""]
-    FAMILIES.append((f"cc-{_tag}", "cc", f"cc {_tag.replace('-', ' ')}", _versions))
-    FAMILIES.append((f"cc-{_tag}", "commons", f"creative commons {_name}", _versions))
+    FAMILIES.append((f"cc-{_tag}", " cc by", f"cc {_tag.replace('-', ' ')}", _versions))
+    FAMILIES.append((f"cc-{_tag}", " creative commons", f"creative commons {_name}", _versions))
+
+#: SPDX license identifiers; those of the GNU licenses also stand with -only and -or-later.
+SPDX = """
+0BSD AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 Apache-1.0 Apache-1.1 Apache-2.0 APSL-1.0 APSL-1.1 APSL-1.2 APSL-2.0
+Artistic-1.0 Artistic-1.0-Perl Artistic-1.0-cl8 Artistic-2.0 Beerware BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause
+BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear BSD-3-Clause-LBNL BSD-4-Clause BSD-4-Clause-UC BSL-1.0 BUSL-1.1
+bzip2-1.0.6 CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-1.0 CC-BY-NC-2.0 CC-BY-NC-2.5 CC-BY-NC-3.0
+CC-BY-NC-4.0 CC-BY-NC-ND-1.0 CC-BY-NC-ND-2.0 CC-BY-NC-ND-2.5 CC-BY-NC-ND-3.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-1.0
+CC-BY-NC-SA-2.0 CC-BY-NC-SA-2.5 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0 CC-BY-ND-1.0 CC-BY-ND-2.0 CC-BY-ND-2.5 CC-BY-ND-3.0
+CC-BY-ND-4.0 CC-BY-SA-1.0 CC-BY-SA-2.0 CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1
+CDLA-Permissive-1.0 CDLA-Permissive-2.0 CDLA-Sharing-1.0 CECILL-1.0 CECILL-2.0 CECILL-2.1 CECILL-B CECILL-C CPAL-1.0
+CPL-1.0 curl ECL-1.0 ECL-2.0 EFL-1.0 EFL-2.0 Elastic-2.0 EPL-1.0 EPL-2.0 EUPL-1.0 EUPL-1.1 EUPL-1.2 FSFAP FTL HPND
+ICU IJG Intel IPL-1.0 ISC JSON Libpng libpng-2.0 libtiff LPL-1.0 LPL-1.02 LPPL-1.0 LPPL-1.1 LPPL-1.2 LPPL-1.3a
+LPPL-1.3c MirOS MIT MIT-0 MIT-CMU MIT-Modern-Variant MPL-1.0 MPL-1.1 MPL-2.0 MPL-2.0-no-copyleft-exception MS-PL MS-RL
+MulanPSL-1.0 MulanPSL-2.0 NASA-1.3 NCSA NPL-1.0 NPL-1.1 ODbL-1.0 ODC-By-1.0 OFL-1.0 OFL-1.1 OLDAP-2.8 OpenSSL OSL-1.0
+OSL-2.0 OSL-2.1 OSL-3.0 PDDL-1.0 PHP-3.0 PHP-3.01 PostgreSQL PSF-2.0 Python-2.0 QPL-1.0 RPL-1.1 RPL-1.5 Ruby SISSL
+Sleepycat SMLNJ SSPL-1.0 TCL Unicode-DFS-2015 Unicode-DFS-2016 Unicode-3.0 Unlicense UPL-1.0 Vim W3C WTFPL X11 Xnet
+Zend-2.0 Zlib zlib-acknowledgement ZPL-1.1 ZPL-2.0 ZPL-2.1
+""".split()
+GNU = "AGPL-1.0 AGPL-3.0 GFDL-1.1 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0".split()
+
+#: Label, keyword, and a sentence of the license's own text or of the notice that it asks for.
+SENTENCES = [
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge(?: to any person obtaining a copy(?: of this software)?)?"),
+    ("bsl-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy(?: of the software)?"),
+    ("ofl", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("bsd", "redistribution and use in source", "redistribution and use in source and binary forms(?: with or without modification)?(?: are permitted)?"),
+    ("isc", "permission to use copy modify", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("0bsd", "permission to use copy modify", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("hpnd", "permission to use copy modify", "permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose"),
+    ("zlib", "permission is granted to anyone", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "do what the fuck you want to", "you just do what the fuck you want to"),
+    ("apache-2.0", "http www apache org licenses license 2 0", "http www apache org licenses license 2 0"),
+    ("mpl-2.0", "this source code form is subject to", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("cc0", "has dedicated the work to the public domain", "has dedicated the work to the public domain"),
+    ("artistic-2.0", "this license establishes the terms under which", "this license establishes the terms under which a given free software package may be copied"),
+    ("gpl", "free copyleft license for software", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("gpl-2", "intended to guarantee your freedom to share", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("agpl-3", "free copyleft license for software", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+]
+for _label, _kind, _versions in [("gpl", "", "123"), ("lgpl", "(?:lesser|library) ", ["2", "2.1", "3"]), ("agpl", "affero ", "3")]:
+    for _version in _versions:
+        _published = f"gnu {_kind}general public license as published by the free software foundation (?:either )?version {_version.replace('.', ' ')}"
+        SENTENCES.append((f"{_label}-{_version}", "as published by the free software foundation", _published))
 
 HITS = "array<struct<start:int,end:int,priority:int,label:string,confidence:double>>"
 
 #: Ways to state a license around its name: pattern, priority, confidence.
 FORMS = [
-    (r"spdx license identifier {}", 4, 1.0),
     (r"(?:licensed|released|distributed|published|available|covered|provided) under (?:the )?(?:terms of )?(?:the )?{}", 3, 0.95),
     (r"{}", 1, 0.6),
 ]
 
 
+def _spdx_rules() -> list[tuple[str, str, str, int, float]]:
+    """A rule per SPDX identifier, which stands behind the tag or later in the tag's expression."""
+    labels = {x: "bsd" if x.startswith("BSD-") else "mit" if x == "X11" else x.lower() for x in SPDX}
+    labels |= {x + end: x.lower() for x in GNU for end in ("", "-only", "-or-later")}
+    out = []
+    for name, label in labels.items():
+        words, tag = name.lower().replace("-", " ").replace(".", " "), "spdx license identifier"
+        later = f"{words}(?<= {tag} (?:(?!copyright|spdx)[a-z0-9 ]){{1,80}} (?:or|and) {words})"
+        out.append((label, " spdx license identifier ", f"(?<= )(?:{tag} {words}|{later})(?= )", 9, 1.0))
+    return out
+
+
 def rules() -> list[tuple[str, str, str, int, float]]:
     """(label, keyword, pattern, priority, confidence) of every rule."""
-    out = [(label, " spdx ", f"(?<= )spdx license identifier {tag}(?= )", 9, 1.0) for tag, label in TAGS.items()]
+    out = _spdx_rules() + [(label, keyword, f"(?<= ){sentence}(?= )", 8, 1.0) for label, keyword, sentence in SENTENCES]
     for label, keyword, name, versions in FAMILIES:
         for version in versions:
-            numbered = f"{name}(?: license)?(?: version| v)?(?: | v){version.replace('.', ' ')}(?: international)?" if version else name
+            number = version.replace(".", " ")
+            numbered = f"{name}(?:(?: license)?(?: version| v)?(?: | v)|v?){number}(?: international)?" if version else name
             for form, priority, confidence in FORMS:
                 full = label + (f"-{version}" if version else "")
-                out.append((full, f" {keyword} ", f"(?<= ){form.format(numbered)}(?= )", 2 * priority + bool(version), confidence))
+                out.append((full, keyword, f"(?<= ){form.format(numbered)}(?= )", 2 * priority + bool(version), confidence))
     return out
 
 

@@ -200,6 +200,22 @@ def test_license_notices(spark):
     ]
 
 
+def test_licenses_are_known_by_their_texts_tags_and_joined_names(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
+        "# Redistribution and use in source and binary forms, with or\n# without modification, are permitted": ["bsd"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that": ["isc"],
+        "GPLv3 or LGPLv2.1": ["gpl-3", "lgpl-2.1"],
+        "the GNU Library General Public License": ["lgpl"],
+        "GNU General Public License as published by the Free Software Foundation; either version 2 of the License": ["gpl-2"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["mit", "apache-2.0"],
+        "SPDX-License-Identifier: MIT\nCopyright 2020 Some and Intel": ["mit"],
+    } | {f"SPDX-License-Identifier: {x}": [x.lower()] for x in ("MPL-2.0", "EPL-2.0", "BSL-1.0", "Zlib")}
+    found = licenses.license_scan(spark.createDataFrame([(t,) for t in texts], "text string")).select("doc.text", "detections.label")
+    assert {r.text: r.label for r in found.collect()} == texts
+
+
 def test_toxic_texts_are_told_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("id").cast("string")) % 3 == 1
