@@ -97,7 +97,7 @@ def top_k(
     placed = saved(data.mapInArrow(place, "id long, v array<long>, cell long, distance double"), "cells")
     cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).toPandas()
     ranked = placed.withColumn("near", F.row_number().over(Window.partitionBy("cell").orderBy("distance")))
-    near = ranked.where(F.col("near") <= k + 1).select("cell", "distance").toPandas()  # the query itself may be among them
+    near = ranked.where(F.col("near") <= k + 1).select("id", "cell", "distance").toPandas()  # the query itself may be among them
     n_queries = queries_of.count()
     query_blocks = max(1, math.ceil(n_queries / BLOCK))
     blocks = np.ceil(cells.n.to_numpy() / BLOCK).astype(np.int64)
@@ -110,7 +110,8 @@ def top_k(
             slack = 1 + 1e-6 * norm * np.sqrt(lengths.max(initial=0))
             upper = at_pivot[:, cell] + norm * radius + slack
             sure = at_pivot[:, near.cell.to_numpy()] - norm * near.distance.to_numpy() - slack
-            least = np.partition(sure, -k - 1, axis=1)[:, -k - 1][:, None] if sure.shape[1] > k else -np.inf
+            sure[batch.column(0).to_numpy()[:, None] == near.id.to_numpy()] = -np.inf  # no row of the query's own id is a candidate
+            least = np.partition(sure, -k, axis=1)[:, -k][:, None] if sure.shape[1] >= k else -np.inf
             query, to = np.nonzero(upper >= least)
             copies = blocks[to]
             part = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
@@ -131,7 +132,10 @@ def top_k(
         if len(ids) and len(asking):
             x = _matrix(there["v"].combine_chunks(), width)
             scores = _products(_matrix(asked["v"].combine_chunks(), width), x)
-            for query, row in zip(asking, scores, strict=True):
+            order = np.argsort(asking, kind="stable")
+            queries, first = np.unique(asking[order], return_index=True)
+            best_scores = np.maximum.reduceat(scores[order], first)  # a candidate row is in one cell and part only
+            for query, row in zip(queries, best_scores, strict=True):
                 other = ids != query
                 best = _best(ids[other], row[other], k)
                 found.append(pd.DataFrame({"query_id": query, "id": ids[other][best], "score": row[other][best]}))

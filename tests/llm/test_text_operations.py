@@ -179,6 +179,20 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_k_merges_repeated_query_rows(spark):
+    chosen = np.random.default_rng(5).integers(-9, 10, size=(200, 4))
+    chosen[1], chosen[10] = chosen[0], chosen[9]  # delivered twice
+    ids = [0] * 9 + [50, 50] + list(range(51, 240))
+    rows = [(i, [float(x) for x in v]) for i, v in zip(ids, chosen, strict=True)]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, scale=1)
+    expected = set()
+    for q in (0, 50, 100, 150, 200):
+        asked = [v for i, v in zip(ids, chosen, strict=True) if i == q]
+        best = sorted((-max(int(v @ a) for a in asked), i) for i, v in zip(ids, chosen, strict=True) if i != q)[:5]
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_license_notices(spark):
     texts = [
         "All rights reserved. Released under the MIT License.",
