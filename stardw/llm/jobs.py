@@ -2,19 +2,24 @@
 
 Tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality,
 toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding), each as ``{folder}/{table}.parquet``.
+``embeddings`` (vec_id, embedding, label), each as ``{folder}/{table}.parquet``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stardw.llm import decontamination, licenses, mixing, neardup, quality, sharding, tokens, topk, toxicity, warc
+from stardw.llm import decontamination, licenses, mixing, neardup, quality, sharding, tokencount, tokens, topk, toxicity, veccodes, warc
+from stardw.llm.spread import join_spread
+from stardw.llm.storage import saved
 
 SHARD_BYTES = 64 << 20
+#: Tokens that a model takes at a time.
+TOKEN_LIMIT = 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,9 +61,9 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.tokenized(_table(spark, folder, "documents"), tokenizer_path())
 
 
-def tokenizer_path() -> str:
-    """The word tokenizer's file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +104,21 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that importance resampling towards good texts keeps, with their log weights."""
     fitted = quality.Resampling(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return fitted.scores.where("kept").select(F.col("id").alias("doc_id"), "log_ratio")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a model takes at a time."""
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as source:
+        counts = tokencount.token_counts(_table(spark, folder, "documents"), source.read())
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code in four bytes, its error, and the error of all vectors with its label."""
+    codes, books = veccodes.vector_codes(_table(spark, folder, "embeddings"), F.col("label"))
+    codes = saved(codes.withColumnRenamed("carried", "label"), "vector_codes")
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    named = join_spread(codes, errors, "label", F.col("id"))
+    return named.select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
