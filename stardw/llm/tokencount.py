@@ -13,8 +13,8 @@ are counted once, and come back as one number each.
 from __future__ import annotations
 
 import re
+import secrets
 import unicodedata
-import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -77,10 +77,10 @@ def _packed(values: np.ndarray) -> bytes:
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), "<i4")
+    return np.frombuffer(pa.decompress(data, 4 * int(n), "zstd", asbytes=True), "<i4")
 
 
-_BLOCKS = "block string, ids array<long>, n_bytes array<long>, added array<long>, kinds array<long>, place binary, times binary, words array<string>"
+_BLOCKS = "block long, ids array<long>, n_bytes array<long>, added array<long>, kinds array<long>, place binary, times binary, words array<string>"
 
 
 class _Block:
@@ -102,9 +102,9 @@ class _Block:
     def row(self) -> pa.RecordBatch:
         entries = np.concatenate(self.entries)
         steps = _packed(np.diff(entries >> 32, prepend=0))  # ascending within a text, so mostly small
-        columns = [[uuid.uuid4().hex], *([list(x)] for x in zip(*self.rows, strict=True)), [steps], [_packed(entries & 0xFFFFFFFF)], [list(self.place)]]
+        columns = [[secrets.randbits(63)], *([list(x)] for x in zip(*self.rows, strict=True)), [steps], [_packed(entries & 0xFFFFFFFF)], [list(self.place)]]
         long = pa.list_(pa.int64())
-        types = [pa.string(), long, long, long, long, pa.binary(), pa.binary(), pa.list_(pa.string())]
+        types = [pa.int64(), long, long, long, long, pa.binary(), pa.binary(), pa.list_(pa.string())]
         names = ["block", "ids", "n_bytes", "added", "kinds", "place", "times", "words"]
         return pa.record_batch([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=names)
 
@@ -139,22 +139,22 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                kinds = np.array(row["kinds"])
-                pieces = np.zeros(row["n_words"], np.int64)
-                pieces[[x["place"] for x in row["counts"] or ()]] = [x["pieces"] for x in row["counts"] or ()]
-                n = int(kinds.sum())
-                each = pieces[np.cumsum(_unpacked(row["place"], n), dtype=np.int64)] * _unpacked(row["times"], n)
-                sums = np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(kinds)])]
-                columns = [pa.array(row["ids"], pa.int64()), pa.array(row["n_bytes"], pa.int64()), pa.array(np.diff(sums) + np.array(row["added"]))]
-                yield pa.record_batch(columns, names=["id", "n_bytes", "n_tokens"])
+            for i in range(len(batch)):
+                ids, n_bytes, added, kinds, counts = (batch.column(c).slice(i, 1).flatten() for c in ("ids", "n_bytes", "added", "kinds", "counts"))
+                place, times, n_words = (batch.column(c)[i].as_py() for c in ("place", "times", "n_words"))
+                bounds = np.concatenate([[0], np.cumsum(kinds.to_numpy())])
+                pieces = np.zeros(n_words, np.int64)
+                pieces[counts.field("place").to_numpy()] = counts.field("pieces").to_numpy()
+                each = pieces[np.cumsum(_unpacked(place, bounds[-1]), dtype=np.int32)] * _unpacked(times, bounds[-1])
+                sums = np.concatenate([[0], np.cumsum(each)])[bounds]
+                yield pa.record_batch([ids, n_bytes, pa.array(np.diff(sums) + added.to_numpy())], names=["id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text).withColumn("size", F.octet_length("text").cast("long"))
     blocks = saved(texts.mapInArrow(cut, _BLOCKS), "word_frequencies")
     words = blocks.select("block", F.posexplode("words").alias("place", "word"))
     distinct = words.groupBy("word").agg(F.collect_list(F.struct("block", "place")).alias("places"))  # a place per block at most
-    pieces = distinct.mapInArrow(count, "pieces long, places array<struct<block: string, place: int>>")
+    pieces = distinct.mapInArrow(count, "pieces long, places array<struct<block: long, place: int>>")
     back = pieces.select("pieces", F.inline("places")).groupBy("block").agg(F.collect_list(F.struct("place", "pieces")).alias("counts"))
     frequencies = blocks.select("block", "ids", "n_bytes", "added", "kinds", "place", "times", F.size("words").alias("n_words"))
     return frequencies.join(back, "block", "left").mapInArrow(total, "id long, n_bytes long, n_tokens long")
