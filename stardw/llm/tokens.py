@@ -15,6 +15,7 @@ import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _HEADER = struct.Struct("<5q")  # documents, ids, blocks, words, escapes
 _FOOTER = struct.Struct("<q8s")  # chunks
 
 #: Split words whose ids a task keeps, at most.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 _SIMPLE = re.compile(r"([^\W\d_]+)([,.;:!?]*)")
 _CONTROL_SPACES = re.compile("[\x1c-\x1f]")  # white space to str.split only
 
@@ -60,7 +61,6 @@ class WordTokenizer:
 
     def clear(self) -> None:
         self.place: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.start, self.size = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
@@ -71,14 +71,14 @@ class WordTokenizer:
         simple = [(w, _SIMPLE.fullmatch(w)) for w in words]
         # a word that ends in a combining mark is one piece with the punctuation behind it
         cut = [(x, m[2]) if m and (x := _normal(m[1])).isalpha() else (w, "") for w, m in simple]
-        new = list({part for pair in cut for part in pair if part and part not in self.parts})
+        new = list({part for pair in cut for part in pair if part})
         tokenize = self.tokenizer.model.tokenize  # a normal word of letters is one piece
         plain = [x for x in new if x.isalpha() and x == _normal(x)]
-        self.parts.update((x, [t.id for t in tokenize(x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_LETTERS))]) for x in plain)
-        rest = [x for x in new if x not in self.parts]
-        self.parts.update(zip(rest, self._encode(rest), strict=True))
-        found = [self.parts[a] + self.parts[b] if b else self.parts[a] for a, b in cut]
-        flat = np.fromiter((i for x in found for i in x), np.uint32)
+        parts = {x: [t.id for t in tokenize(x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_LETTERS))] for x in plain}
+        rest = [x for x in new if x not in parts]
+        parts.update(zip(rest, self._encode(rest), strict=True))
+        found = [parts[a] + parts[b] if b else parts[a] for a, b in cut]
+        flat = np.fromiter(chain.from_iterable(found), np.uint32)
         known = len(self.place)
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
@@ -100,7 +100,7 @@ class WordTokenizer:
         if new:
             self._learn(new)
         get = self.place.__getitem__
-        which = np.fromiter((k for words in split for k in map(get, words)), np.int64)
+        which = np.fromiter(map(get, chain.from_iterable(split)), np.int64)
         sizes = self.size[which]
         ends = np.cumsum(sizes)
         flat = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[which] - ends + sizes, sizes)]
