@@ -173,15 +173,15 @@ def without_leaks(
     item_text_column: str = "text",
 ) -> DataFrame:
     """The rows of ``docs`` that have no benchmark item, with their columns."""
-    schema, n = docs.schema, len(docs.columns)
+    schema, place = docs.schema, docs.columns.index(text_column)
     for block in _blocks(benchmark, item_column, item_text_column):
         items = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             match = Matcher(items.value, error_share)
-            for batch in small_batches(batches, n):
-                clean = [not match(text) for text in normal_texts(batch.column(n))]
-                yield batch.select(range(n)).filter(pa.array(clean, pa.bool_()))
+            for batch in small_batches(batches, place):
+                clean = [not match(text) for text in normal_texts(batch.column(place))]
+                yield batch.filter(pa.array(clean, pa.bool_()))
 
-        docs = docs.select("*", F.col(text_column).alias("_text")).mapInArrow(run, schema)
+        docs = docs.mapInArrow(run, schema)
     return docs

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardw.llm.storage import saved
+from stardw.llm.storage import saved, small_batches
 from stardw.llm.wordhash import EXACT, WORDS_AND_MARKS, mix, word_hashes
 
 BUCKETS = 10_000
@@ -53,7 +53,7 @@ def _counts(docs: DataFrame, good: set[int]) -> tuple[np.ndarray, np.ndarray]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, raw = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             grams, first = _ngrams(batch.column(1))
             raw += np.bincount(grams, minlength=BUCKETS)
             is_good = np.isin(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False), chosen)
@@ -127,7 +127,7 @@ class Resampling:
         self.score = score = _scorer(weights if target.any() else np.zeros(BUCKETS), seed)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches, 1):
                 ratio, key = score(batch.column(0), batch.column(1))
                 yield pa.record_batch([batch.column(0), pa.array(ratio), pa.array(key)], names=["id", "log_ratio", "key"])
 
@@ -142,12 +142,12 @@ class Resampling:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that stay, with their columns; no row moves between tasks."""
-        score, least, n = self.score, self.least, len(docs.columns)
+        score, least = self.score, self.least
+        number, text = docs.columns.index(self.id_column), docs.columns.index(self.text_column)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                _, key = score(batch.column(n), batch.column(n + 1))
-                yield batch.select(range(n)).filter(pa.array(key >= least))
+            for batch in small_batches(batches, text):
+                _, key = score(batch.column(number).cast(pa.int64()), batch.column(text))
+                yield batch.filter(pa.array(key >= least))
 
-        wide = docs.select("*", F.col(self.id_column).cast("long").alias("_id"), F.col(self.text_column).alias("_text"))
-        return wide.mapInArrow(run, docs.schema)
+        return docs.mapInArrow(run, docs.schema)
