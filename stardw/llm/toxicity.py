@@ -34,6 +34,8 @@ ORDER = 5
 SLOTS = 1 << 20
 DISCOUNT = 0.75
 NO_CONTEXT = 0
+#: Labelled texts that the models learn from, at most.
+LABELLED_ROWS = 100_000
 #: Scored words that a task keeps, at most.
 KEPT_WORDS = 500_000
 _COUNTS = ["toxic_0", "plain_0", "toxic_1", "plain_1"]  # by half of the labelled texts
@@ -183,16 +185,16 @@ def toxicity(
     """One row (doc_id, score) per row of ``docs``; score is the probability of label 1.
 
     Only labels of ids for which ``learn_from``, a condition on a column ``id``,
-    holds are read.  A text's score depends on the text alone.  Null and empty
+    holds are read, and ``LABELLED_ROWS`` of them at most.  A text's score depends on the text alone.  Null and empty
     texts get the score of a text without any toxic word.  Without labels of
     both classes every score is low.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    known = labels.select(F.col(id_column).cast("long").alias("id"), (F.col(label_column) == 1).alias("toxic")).where("toxic IS NOT NULL")
+    known = labels.select(F.col(id_column).cast("long").alias("id"), (F.col(label_column) == 1).alias("toxic"))
+    known = known.where("id IS NOT NULL AND toxic IS NOT NULL").where(learn_from).orderBy(F.xxhash64("id"), "id", "toxic").limit(LABELLED_ROWS)
     half = F.pmod(F.xxhash64("id"), F.lit(2))
     which = (2 * half + F.when(F.col("toxic"), 0).otherwise(1)).cast("int").alias("which")
-    learnt = texts.where(learn_from).join(known.where(learn_from), "id").select("text", which)
-    learnt = saved(learnt, "labelled_texts")
+    learnt = texts.join(F.broadcast(saved(known, "labels")), "id").select("text", which)  # bounded as `known` is
     sums = [F.sum(c).alias(c) for c in _COUNTS]
     counted = "long, ".join(f"{c} " for c in _COUNTS) + "long"
     words = learnt.mapInArrow(_count_words, f"word string, {counted}").groupBy("word").agg(*sums)
