@@ -85,6 +85,9 @@ FACTS: dict[str, FactSpec] = {
     ),
 }
 
+# How facts are sorted within a day; the id splits an account with very many rows a day.
+FACT_CLUSTER = ("account_sk", "customer_sk", "event_id")
+
 # The mark a fact starts from when it holds no event time.
 FLOOR = utc_instant(1900, 1, 1)
 

@@ -150,9 +150,9 @@ def dim_customer_scd3_prefecture(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def customer_prefecture_moves(spark: SparkSession, root: str) -> DataFrame:
+def customer_prefecture_moves(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Monthly counts of moves between prefectures from the customer version history."""
-    d = Bank(spark, root).dim_customer().where(F.col("customer_sk") != UNKNOWN_SK)
+    d = (bank or Bank(spark, root)).dim_customer().where(F.col("customer_sk") != UNKNOWN_SK)
     w = Window.partitionBy("customer_id").orderBy("valid_from")
     prev = F.lag("prefecture_code").over(w)
     moves = (

@@ -4,7 +4,8 @@ Every mart reads the full fact builds and the dimensions from history, and
 answers through :func:`stardw.operators.star.star_query`: facts are
 pre-aggregated by surrogate key before any dimension join, so a hot customer
 or account never concentrates in one task.  Each function takes the session
-and the folder of raw tables and returns a lazy DataFrame.
+and the folder of raw tables and returns a lazy DataFrame; with ``bank`` it
+reads that warehouse's tables instead.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from stardw.functions.keys import UNKNOWN_SK, utc_date
 from stardw.operators.dedup import latest_delivery
 from stardw.operators.star import Measure, bank_attributes, bank_dimensions, star_query
-from stardw.plans.dimensions import channel_keys
 from stardw.plans.snapshots import atm_location_snapshot, code_names
 from stardw.plans.warehouse import LOAD_TIME, Bank
 
@@ -24,15 +24,15 @@ def _dims(bank: Bank, calendar: bool = False, prefectures: bool = False):
     return bank_dimensions(
         bank.dim_customer(),
         bank.dim_account(),
-        channel_keys(bank.raw.ref_channel),
+        bank.channel_codes(),
         calendar=bank.calendar() if calendar else None,
         prefectures=code_names(bank.raw.ref_code, "PREFECTURE", "code", "name") if prefectures else None,
     )
 
 
-def daily_deposits_by_channel_prefecture(spark: SparkSession, root: str) -> DataFrame:
+def daily_deposits_by_channel_prefecture(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Deposits per day, channel and the customer's prefecture at the time of the deposit."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     out = star_query(
         {"dep": bank.fact("fact_deposit")},
         _dims(bank),
@@ -43,9 +43,9 @@ def daily_deposits_by_channel_prefecture(spark: SparkSession, root: str) -> Data
     return out
 
 
-def monthly_flow_rollup(spark: SparkSession, root: str) -> DataFrame:
+def monthly_flow_rollup(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Monthly deposit and withdrawal volumes by account type, with month subtotals and a grand total."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     out = star_query(
         {"dep": bank.fact("fact_deposit"), "wd": bank.fact("fact_withdrawal")},
         _dims(bank),
@@ -67,9 +67,9 @@ def monthly_flow_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def drill_across_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+def drill_across_daily_activity(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Deposits, withdrawals, transfers and balance views per day and customer prefecture."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     out = star_query(
         {
             "dep": bank.fact("fact_deposit"),
@@ -98,9 +98,9 @@ def drill_across_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def deposits_as_was_vs_as_is(spark: SparkSession, root: str) -> DataFrame:
+def deposits_as_was_vs_as_is(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Deposit totals by the customer's prefecture when depositing and by the current prefecture."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     dim = bank.dim_customer()
     part = bank.fact("fact_deposit").groupBy("customer_sk").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt")
@@ -130,9 +130,9 @@ def deposits_as_was_vs_as_is(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def account_openings_by_month_type(spark: SparkSession, root: str) -> DataFrame:
+def account_openings_by_month_type(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Account openings per month by account type as it was at opening."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     out = star_query(
         {"open": bank.fact("fact_account_open")},
         _dims(bank),
@@ -144,9 +144,9 @@ def account_openings_by_month_type(spark: SparkSession, root: str) -> DataFrame:
                       F.col("openings").cast("long"))
 
 
-def transfer_volume_by_dest_bank(spark: SparkSession, root: str) -> DataFrame:
+def transfer_volume_by_dest_bank(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Monthly outgoing transfer volume per destination bank, with the bank's name."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     out = star_query(
         {"tr": bank.fact("fact_transfer")},
         _dims(bank),
@@ -163,9 +163,9 @@ def transfer_volume_by_dest_bank(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def balance_views_by_channel_weekday(spark: SparkSession, root: str) -> DataFrame:
+def balance_views_by_channel_weekday(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Balance views per weekday (from the calendar, Sunday 0) and channel."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     out = star_query(
         {"bv": bank.fact("fact_balance_view")},
         _dims(bank, calendar=True),
@@ -176,9 +176,9 @@ def balance_views_by_channel_weekday(spark: SparkSession, root: str) -> DataFram
     return out.select("weekday", "channel_code", F.col("views").cast("long"))
 
 
-def customer_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+def customer_monthly_activity(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Per customer and month: deposits, withdrawals and balance views."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     out = star_query(
         {"dep": bank.fact("fact_deposit"), "wd": bank.fact("fact_withdrawal"),
          "bv": bank.fact("fact_balance_view")},
@@ -200,13 +200,13 @@ def customer_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def account_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
+def account_daily_net_flow(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Net money per account and day: deposits less withdrawals, outgoing transfers and all fees.
 
     Every contribution is negated before it is summed, never subtracted, so
     the result stays exact at scale 9 (decimal ``-`` would drop a digit).
     """
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     zero = F.lit(0).cast("decimal(38,9)")
 
     def signed(fact: DataFrame, sign: int) -> DataFrame:
@@ -233,9 +233,9 @@ def account_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def top_accounts_by_monthly_deposits(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_accounts_by_monthly_deposits(spark: SparkSession, root: str, bank: Bank | None = None, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the largest deposit totals in each month (ties by account_id)."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     dep = bank.fact("fact_deposit").where(
         (F.col("account_sk") != UNKNOWN_SK) & F.col("date_sk").isNotNull() & F.col("amount").isNotNull()
     )
@@ -254,9 +254,9 @@ def top_accounts_by_monthly_deposits(spark: SparkSession, root: str, k: int = 10
     )
 
 
-def dormant_account_activity(spark: SparkSession, root: str) -> DataFrame:
+def dormant_account_activity(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Deposits and withdrawals on accounts dormant or closed at the time of the event."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     parts = []
     for kind, name in (("DEPOSIT", "fact_deposit"), ("WITHDRAWAL", "fact_withdrawal")):
         out = star_query(
@@ -272,9 +272,9 @@ def dormant_account_activity(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def fee_revenue_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
+def fee_revenue_by_channel_month(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Monthly fee income by channel and transaction kind."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     parts = []
     for kind, name in (("DEPOSIT", "fact_deposit"), ("WITHDRAWAL", "fact_withdrawal"),
                        ("TRANSFER", "fact_transfer")):
@@ -294,6 +294,7 @@ def star_query_any_grouping(
     root: str,
     by: tuple[str, ...] = ("month", "channel_code", "prefecture_name"),
     subtotals: bool = True,
+    bank: Bank | None = None,
 ) -> DataFrame:
     """General star query over all five facts.
 
@@ -302,7 +303,7 @@ def star_query_any_grouping(
     with rollup subtotals.  ``by`` may name any conformed attribute of
     :func:`stardw.operators.star.bank_attributes`.
     """
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     facts = {
         "dep": bank.fact("fact_deposit"),
         "wd": bank.fact("fact_withdrawal"),
@@ -325,9 +326,9 @@ def star_query_any_grouping(
     return out
 
 
-def atm_cash_by_site_day(spark: SparkSession, root: str) -> DataFrame:
+def atm_cash_by_site_day(spark: SparkSession, root: str, bank: Bank | None = None) -> DataFrame:
     """Daily ATM cash deposits and withdrawals per site, with the site's prefecture."""
-    bank = Bank(spark, root)
+    bank = bank or Bank(spark, root)
     atm = latest_delivery(bank.raw.atm_txn, "atm_txn_id")
     sites = atm_location_snapshot(bank.raw.atm_site, LOAD_TIME).select("atm_location_id", "prefecture_code")
     per_day = atm.groupBy(

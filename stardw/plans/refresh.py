@@ -8,19 +8,20 @@ resumes without duplicates.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stardw.functions.keys import UNKNOWN_SK, version_key
-from stardw.functions.predicates import changed
 from stardw.operators.dedup import tie_break, top_per_key
 from stardw.plans import dimensions as dims
 from stardw.plans import snapshots as snaps
-from stardw.plans.facts import FACTS
+from stardw.plans.facts import FACT_CLUSTER, FACTS
 from stardw.plans.warehouse import LOAD_TIME, Bank
 from stardw.schemas import (
     DIM_ACCOUNT,
@@ -32,8 +33,8 @@ from stardw.schemas import (
 )
 from stardw.session import new_location, use_utc
 from stardw.sources.landing import LANDING, land, read_landed
-from stardw.sources.raw import read_raw
-from stardw.sources.tables import list_dirs, read_marker, read_table, replace_table, write_marker, write_partitioned
+from stardw.sources.raw import RawTables, read_raw
+from stardw.sources.tables import read_marker, read_table, replace_table, write_marker, write_partitioned
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _DAY_MICROS = 86_400_000_000
@@ -229,10 +230,10 @@ def _change_rows(versions: DataFrame, first: datetime, k0: int) -> DataFrame:
 # --- nightly refresh -----------------------------------------------------------------------
 
 class _Landed:
-    """Raw tables as landed under ``target``; lookups and sites straight from ``root``."""
+    """Raw tables as landed under ``target``; lookups and sites straight from the deliveries."""
 
-    def __init__(self, spark: SparkSession, target: str, root: str):
-        self.spark, self.target, self.root = spark, target, root
+    def __init__(self, spark: SparkSession, target: str, delivered: RawTables):
+        self.spark, self.target, self.delivered = spark, target, delivered
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -243,7 +244,7 @@ class _Landed:
             if name in LANDING:
                 df = read_landed(self.spark, self.target, name).select(*RAW_SCHEMAS[name].fieldNames())
             else:
-                df = read_raw(self.spark, self.root, name)
+                df = getattr(self.delivered, name)
             self._frames[name] = df
         return self._frames[name]
 
@@ -254,39 +255,24 @@ WAREHOUSE_TABLES = (
 )
 
 
-def nightly_warehouse_refresh(
-    spark: SparkSession,
-    root: str,
-    as_of: datetime = LOAD_TIME,
-    state: str | None = None,
-    parallel_steps: int = 4,
-) -> DataFrame:
-    """Raw tables to dimensions, calendar and five facts in one restartable run.
-
-    Steps, in three waves: land the raw deliveries; build the dimensions
-    (Type 2 from history, Type 1 from a single load at ``as_of``, the
-    calendar replaced whole); build the five facts from the committed
-    dimensions, partitioned by ``date_sk``.  The steps of a wave are independent and run as concurrent
-    Spark jobs (``parallel_steps`` at a time).  Each table is written to a
-    new folder and committed by a marker naming it; a rerun with the same
-    ``state`` skips committed steps.  Returns each table's row count.
-    """
-    use_utc(spark)
-    state = state or new_location(spark, "warehouse")
-    raw_target = f"{state}/raw"
+WAREHOUSE_SCHEMAS = {
+    "dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "dim_channel": DIM_CHANNEL,
+    "dim_atm_location": DIM_ATM_LOCATION, "dim_date": DIM_DATE,
+    **{name: spec.schema for name, spec in FACTS.items()},
+}
 
-    def land_step(table: str) -> None:
-        marker = f"{state}/commits/land_{table}"
-        if read_marker(spark, marker) is None:
-            land(read_raw(spark, root, table), LANDING[table], raw_target, table)
-            write_marker(spark, marker, table)
 
-    _in_parallel(land_step, list(LANDING), parallel_steps)
+def save_warehouse(
+    bank: Bank, state: str, as_of: datetime, parallel_steps: int = 4, tables: Sequence[str] = WAREHOUSE_TABLES
+) -> dict[str, str]:
+    """Write the warehouse's ``tables`` from the raw tables of ``bank``; the folder of each.
 
-    bank = Bank(spark, root)
-    bank.raw = _Landed(spark, raw_target, root)
-    schemas = {"dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "dim_channel": DIM_CHANNEL,
-               "dim_atm_location": DIM_ATM_LOCATION, "dim_date": DIM_DATE}
+    Dimensions come first (Type 2 from history, Type 1 from a single load at
+    ``as_of``, the calendar whole), then the facts, from the committed
+    dimensions.  Each table is committed by a marker below ``state`` that names
+    its folder, and a rerun skips committed tables.
+    """
+    spark = bank.spark
     builders = {
         "dim_customer": bank.dim_customer,
         "dim_account": bank.dim_account,
@@ -302,46 +288,73 @@ def nightly_warehouse_refresh(
         path = read_marker(spark, marker)
         if path is None:
             path = new_location(spark, "warehouse_table", name)
-            if name in schemas:
-                replace_table(builders[name]().select(*schemas[name].fieldNames()), path)
+            columns = WAREHOUSE_SCHEMAS[name].fieldNames()
+            if name in builders:
+                replace_table(builders[name]().select(*columns), path)
             else:
-                write_partitioned(bank.fact(name).select(*FACTS[name].schema.fieldNames()), path, "date_sk",
-                                  ["account_sk", "customer_sk"])
+                write_partitioned(bank.fact(name).select(*columns), path, "date_sk", FACT_CLUSTER)
             write_marker(spark, marker, path)
         paths[name] = path
 
-    def todo(names: list[str]) -> list[str]:
-        return [n for n in names if read_marker(spark, f"{state}/commits/{n}") is None]
+    def build(names: list[str], plan: Callable[[str], object]) -> None:
+        # Lazy plans are built on this thread for the steps still to run; their writes then run together.
+        for name in names:
+            if read_marker(spark, f"{state}/commits/{name}") is None:
+                plan(name)
+        in_parallel(table_step, names, parallel_steps)
 
-    # Lazy plans are built on this thread for the steps still to run; their writes then run together.
-    dims_left = todo(list(schemas))
-    for name in dims_left:
-        builders[name]()
-    _in_parallel(table_step, list(schemas), parallel_steps)
+    build([n for n in tables if n in builders], lambda name: builders[name]())
     for name in ("dim_customer", "dim_account"):
-        bank.use_saved(name, read_table(spark, paths[name], schemas[name]))
-    facts_left = todo([n for n in WAREHOUSE_TABLES if n not in schemas])
-    for name in facts_left:
-        bank.fact(name)
-    _in_parallel(table_step, [n for n in WAREHOUSE_TABLES if n not in schemas], parallel_steps)
+        bank.use_saved(name, read_table(spark, paths[name], WAREHOUSE_SCHEMAS[name]))
+    build([n for n in tables if n not in builders], bank.fact)
+    return paths
+
 
+def nightly_warehouse_refresh(
+    spark: SparkSession,
+    root: str,
+    as_of: datetime = LOAD_TIME,
+    state: str | None = None,
+    parallel_steps: int = 4,
+    seen_before: datetime | None = None,
+) -> DataFrame:
+    """Raw tables to dimensions, calendar and five facts in one restartable run.
+
+    Lands the raw deliveries, then writes the tables (see
+    :func:`save_warehouse`).  Independent steps run as concurrent Spark jobs,
+    ``parallel_steps`` at a time.  A rerun with the same ``state`` skips
+    committed steps.  With ``seen_before`` only rows landed before that time are
+    seen.  Returns each table's row count.
+    """
+    use_utc(spark)
+    state = state or new_location(spark, "warehouse")
+    raw_target = f"{state}/raw"
+    delivered = RawTables(spark, root, seen_before)
+
+    def land_step(table: str) -> None:
+        marker = f"{state}/commits/land_{table}"
+        if read_marker(spark, marker) is None:
+            land(getattr(delivered, table), LANDING[table], raw_target, table)
+            write_marker(spark, marker, table)
+
+    in_parallel(land_step, list(LANDING), parallel_steps)
+    bank = Bank(spark, root)
+    bank.raw = _Landed(spark, raw_target, delivered)
+    paths = save_warehouse(bank, state, as_of, parallel_steps)
     counts = [
-        read_table(spark, paths[n], schemas.get(n) or FACTS[n].schema)
+        read_table(spark, paths[n], WAREHOUSE_SCHEMAS[n])
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("table_name"), "row_count")
         for n in WAREHOUSE_TABLES
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
-def _in_parallel(step, items: list[str], workers: int) -> None:
+def in_parallel(step, items: list[str], workers: int) -> None:
     """Run ``step(item)`` for every item as concurrent Spark jobs; re-raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         for fut in [pool.submit(step, i) for i in items]:
             fut.result()
 
 
-__all__ = ["nightly_warehouse_refresh", "replay_chunk", "replay_daily_customer_scd2"]
+__all__ = ["nightly_warehouse_refresh", "replay_chunk", "replay_daily_customer_scd2", "save_warehouse"]

@@ -7,13 +7,17 @@ reuses the identical dimension scans and shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stardw.functions.keys import utc_instant
+from stardw.functions.keys import UNKNOWN_SK, utc_instant
 from stardw.plans.dimensions import (
     build_calendar,
+    channel_keys,
     dim_account_from_history,
     dim_customer_from_history,
 )
@@ -43,6 +47,10 @@ class Bank:
         return self._once("dim_account", lambda: dim_account_from_history(
             self.raw.acct_master, self.raw.acct_status_hist, self.raw.ref_code))
 
+    def channel_codes(self) -> DataFrame:
+        """``(code, channel_sk)`` of every known channel."""
+        return channel_keys(self.raw.ref_channel)
+
     def fact(
         self,
         name: str,
@@ -87,3 +95,29 @@ class Bank:
             ],
             load_date,
         )
+
+
+class SavedBank(Bank):
+    """The star schema of a saved warehouse: reads its tables, and of the raw ones only the bank lookup."""
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], ref_bank: DataFrame):
+        use_utc(spark)
+        self.spark = spark
+        self.raw = SimpleNamespace(ref_bank=ref_bank)
+        self._frames = dict(tables)
+
+    def dim_customer(self) -> DataFrame:
+        return self._frames["dim_customer"]
+
+    def dim_account(self) -> DataFrame:
+        return self._frames["dim_account"]
+
+    def channel_codes(self) -> DataFrame:
+        known = self._frames["dim_channel"].where(F.col("channel_sk") != UNKNOWN_SK)
+        return known.select(F.col("channel_code").alias("__chan_code"), F.col("channel_sk").alias("__channel_sk"))
+
+    def fact(self, name: str) -> DataFrame:
+        return self._frames[name]
+
+    def calendar(self) -> DataFrame:
+        return self._frames["dim_date"]

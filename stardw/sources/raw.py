@@ -20,19 +20,23 @@ class RawTables:
     """Lazy access to the raw tables under one root: ``RawTables(spark, root).ledger_txn``.
 
     Each table is one DataFrame per instance, so its files are listed once
-    and every use shares the same scan in the plan.
+    and every use shares the same scan in the plan.  With ``before``, tables
+    that record landing times have only the rows that had landed by then.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, before: datetime | None = None):
         self.spark = spark
         self.root = root
+        self.before = before
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_raw(self.spark, self.root, name)
+            rows = read_raw(self.spark, self.root, name)
+            timed = self.before is not None and "_ingested_at" in rows.columns
+            self._frames[name] = delivered_before(rows, self.before) if timed else rows
         return self._frames[name]
 
 

@@ -73,9 +73,13 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def version_marker(folder: str, version: int) -> str:
+    return f"{folder}/{version:012d}"
+
+
 def write_version(spark: SparkSession, folder: str, version: int, text: str) -> None:
     """Record version ``version`` of a pointer kept in ``folder`` (one marker file per version)."""
-    write_marker(spark, f"{folder}/{version:012d}", text)
+    write_marker(spark, version_marker(folder, version), text)
 
 
 def next_version(spark: SparkSession, folder: str) -> int:
@@ -141,16 +145,27 @@ def _day_text(part: str) -> Column:
     return F.coalesce(F.col(part).cast("string"), F.lit(_NO_DAY))
 
 
-def _rewritten(spark: SparkSession, path: str) -> dict:
+def _rewritten(spark: SparkSession, path: str, upserts: int | None = None) -> dict:
     """The part column and, for each day rewritten since the first write, its folder ("" if the day is empty now)."""
-    text = read_latest_version(spark, f"{path}.days")
+    if upserts is None:
+        text = read_latest_version(spark, f"{path}.days")
+    else:
+        text = read_marker(spark, version_marker(f"{path}.days", upserts - 1)) if upserts else None
     return json.loads(text) if text else {}
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a written table with its declared schema, columns in schema order."""
+def upserts_of(spark: SparkSession, path: str) -> int:
+    """How many upserts the table at ``path`` has had."""
+    return next_version(spark, f"{path}.days")
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType, upserts: int | None = None) -> DataFrame:
+    """Read a written table with its declared schema, columns in schema order.
+
+    With ``upserts`` it is read as its first so many upserts left it.
+    """
     names = schema.fieldNames()
-    table, state = spark.read.schema(schema).parquet(path).select(*names), _rewritten(spark, path)
+    table, state = spark.read.schema(schema).parquet(path).select(*names), _rewritten(spark, path, upserts)
     if not state:
         return table
     day, days = _day_text(state["part"]), state["days"]
@@ -181,12 +196,23 @@ def upsert_partitions(
     minus the replaced keys plus the batch rows, and a day left without rows
     drops out; untouched days are not written.  Running the same batch twice
     leaves the same table.  The touched days, one value per calendar day at
-    most, are collected so that the scan of the old rows skips all others.
+    most, are collected so that the scan of the old rows skips all others.  The
+    batch is written once beforehand, since several steps read it.
     """
     batch = batch.select(*schema.fieldNames())
     if not committed(spark, path):
         write_partitioned(batch, path, part, [*cluster_by, key], mode="overwrite")
         return
+    staged = f"{path}.batches/{uuid.uuid4().hex}"
+    replace_table(batch, staged)
+    _upsert_saved(spark, path, spark.read.schema(schema).parquet(staged), key, schema, part, cluster_by)
+    fs, made = _fs(spark, staged)
+    fs.delete(made, True)
+
+
+def _upsert_saved(
+    spark: SparkSession, path: str, batch: DataFrame, key: str, schema: T.StructType, part: str, cluster_by: Sequence[str]
+) -> None:
     target = read_table(spark, path, schema)
     keys = batch.select(key).distinct()
     moved_days = target.select(key, part).join(keys, key, "left_semi").select(part)
