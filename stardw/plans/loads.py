@@ -8,6 +8,7 @@ result is what a later job would see.  No state is ever overwritten in place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from stardw.functions.predicates import changed, changed_columns
 from stardw.operators.scd import scd3_merge
 from stardw.plans import dimensions as dims
 from stardw.plans import snapshots as snaps
-from stardw.plans.facts import FACTS
+from stardw.plans.facts import FACT_CLUSTER, FACTS
 from stardw.plans.warehouse import LOAD_TIME, Bank
 from stardw.schemas import DIM_ACCOUNT, DIM_ATM_LOCATION, DIM_CHANNEL, DIM_CUSTOMER, DIM_DATE
 from stardw.session import new_location
@@ -37,11 +38,11 @@ def persist(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
     return read_table(spark, path, schema)
 
 
-def persist_fact(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+def persist_fact(df: DataFrame, name: str, schema: T.StructType, cluster_by: Sequence[str] = FACT_CLUSTER) -> DataFrame:
     """Write a fact partitioned by ``date_sk`` (sorted by its keys) and return it read back."""
     spark = df.sparkSession
     path = new_location(spark, name)
-    write_partitioned(df.select(*schema.fieldNames()), path, "date_sk", ["account_sk", "customer_sk", "event_id"])
+    write_partitioned(df.select(*schema.fieldNames()), path, "date_sk", cluster_by)
     return read_table(spark, path, schema)
 
 

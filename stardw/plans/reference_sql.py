@@ -765,7 +765,59 @@ LAND_ATM_TXN_SQL = land_sql("land_atm_txn")
 LAND_TRANSFER_ORDER_SQL = land_sql("land_transfer_order")
 LAND_APP_EVENT_SQL = land_sql("land_app_event")
 
+ATM_SITE_UTILISATION_SQL = f"""
+WITH t AS (SELECT *, date_part('hour', atm_txn_ts AT TIME ZONE 'UTC') AS hour_band FROM {_latest("atm_txn", "atm_txn_id")}),
+s AS ({atm_location_snapshot_sql()}),
+bands AS (
+  SELECT atm_location_id, hour_band FROM s, range(24) r(hour_band)
+  UNION SELECT atm_location_id, hour_band FROM t)
+SELECT b.atm_location_id, b.hour_band, any_value(s.active_flag) AS active_flag, count(t.atm_txn_id) AS txn_count,
+       coalesce(sum(t.amount) FILTER (t.atm_txn_type_code = 'CASH_DEPOSIT'), 0) AS deposit_amount,
+       coalesce(sum(t.amount) FILTER (t.atm_txn_type_code = 'CASH_WITHDRAWAL'), 0) AS withdrawal_amount
+FROM bands b LEFT JOIN s ON s.atm_location_id = b.atm_location_id
+LEFT JOIN t ON t.atm_location_id IS NOT DISTINCT FROM b.atm_location_id AND t.hour_band IS NOT DISTINCT FROM b.hour_band
+GROUP BY ALL
+"""
+
+
+def _first_use(fact_sql: str, name: str) -> str:
+    return f"""(SELECT a.account_id, min(f.event_ts) AS {name} FROM ({fact_sql}) f JOIN a USING (account_sk)
+                WHERE f.account_sk <> 0 GROUP BY ALL)"""
+
+
+ACCOUNT_ONBOARDING_MILESTONES_SQL = f"""
+WITH a AS ({DIM_ACCOUNT_FROM_HISTORY_SQL}),
+m AS (
+  SELECT o.event_id AS account_id, o.event_ts AS opened_at, first_deposit_ts, first_withdrawal_ts, first_transfer_ts, first_balance_view_ts,
+         least(first_deposit_ts, first_withdrawal_ts, first_transfer_ts, first_balance_view_ts) AS first_use
+  FROM ({FACT_ACCOUNT_OPEN_LOAD_SQL}) o
+  LEFT JOIN {_first_use(FACT_DEPOSIT_LOAD_SQL, "first_deposit_ts")} d ON d.account_id = o.event_id
+  LEFT JOIN {_first_use(FACT_WITHDRAWAL_LOAD_SQL, "first_withdrawal_ts")} w ON w.account_id = o.event_id
+  LEFT JOIN {_first_use(FACT_TRANSFER_LOAD_SQL, "first_transfer_ts")} t ON t.account_id = o.event_id
+  LEFT JOIN {_first_use(FACT_BALANCE_VIEW_LOAD_SQL, "first_balance_view_ts")} b ON b.account_id = o.event_id)
+SELECT * EXCLUDE (first_use), date_diff('day', {_utc_date("opened_at")}, {_utc_date("first_use")}) AS days_to_first_use FROM m
+"""
+
+FACT_TRANSFER_STATUS_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, list_position(['PENDING', 'SENT', 'SETTLED', 'FAILED'], status_code) AS place FROM transfer_status_event
+  WHERE status_ts IS NOT NULL AND status_code IN ('PENDING', 'SENT', 'SETTLED', 'FAILED')
+  QUALIFY row_number() OVER (PARTITION BY transfer_id, status_ts, status_code
+                             ORDER BY _ingested_at DESC NULLS LAST, reason_code ASC NULLS LAST) = 1),
+c AS (SELECT * FROM r QUALIFY lag(status_code) OVER (PARTITION BY transfer_id ORDER BY status_ts, place) IS DISTINCT FROM status_code),
+h AS (
+  SELECT *, lag(status_code) OVER w AS previous_status,
+         (epoch_us(status_ts) - epoch_us(lag(status_ts) OVER w)) // 1000000 AS seconds_in_previous
+  FROM c WINDOW w AS (PARTITION BY transfer_id ORDER BY status_ts, place))
+SELECT h.transfer_id, status_ts, status_code, reason_code, previous_status, seconds_in_previous, {_utc_date("status_ts")} AS date_sk,
+       coalesce(customer_sk, 0) AS customer_sk, coalesce(account_sk, 0) AS account_sk, coalesce(channel_sk, 0) AS channel_sk, amount, dest_bank_code
+FROM h LEFT JOIN ({FACT_TRANSFER_LOAD_SQL}) t ON t.event_id = h.transfer_id
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "atm_site_utilisation": ATM_SITE_UTILISATION_SQL,
+    "account_onboarding_milestones": ACCOUNT_ONBOARDING_MILESTONES_SQL,
+    "fact_transfer_status_history": FACT_TRANSFER_STATUS_HISTORY_SQL,
     "customer_snapshot": CUSTOMER_SNAPSHOT_SQL,
     "account_snapshot": ACCOUNT_SNAPSHOT_SQL,
     "channel_snapshot": CHANNEL_SNAPSHOT_SQL,

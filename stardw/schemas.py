@@ -65,6 +65,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("channel_code", S), ("initiated_ts", TS), ("settled_ts", TS), ("status_code", S),
         ("_ingested_at", TS), ("_source_system", S),
     ),
+    "transfer_status_event": _struct(
+        ("transfer_id", S), ("status_code", S), ("status_ts", TS), ("reason_code", S),
+        ("_ingested_at", TS), ("_source_system", S),
+    ),
     "app_event": _struct(
         ("event_id", S), ("customer_id", S), ("account_id", S), ("event_name", S),
         ("event_ts", TS), ("channel_code", S), ("platform_code", S), ("app_version", S),
@@ -101,6 +105,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "atm_txn": ("atm_txn_id", "account_id"),
     "atm_site": ("atm_location_id",),
     "transfer_order": ("transfer_id", "debit_account_id"),
+    "transfer_status_event": ("transfer_id",),
     "app_event": ("event_id",),
     "ref_channel": ("channel_code",),
     "ref_code": ("code_set",),
@@ -142,3 +147,10 @@ FACT_WITHDRAWAL = FACT_DEPOSIT
 FACT_TRANSFER = _struct(*_FACT_HEAD, ("amount", MONEY), ("fee_amount", MONEY),
                         ("dest_bank_code", S), ("dest_branch_code", S))
 FACT_BALANCE_VIEW = _struct(*_FACT_HEAD, ("view_cnt", L))
+
+# One row per change of a transfer's status.
+FACT_TRANSFER_STATUS = _struct(
+    ("transfer_id", S), ("status_ts", TS), ("status_code", S), ("reason_code", S), ("previous_status", S),
+    ("seconds_in_previous", L), ("date_sk", D), ("customer_sk", L), ("account_sk", L), ("channel_sk", L),
+    ("amount", MONEY), ("dest_bank_code", S),
+)

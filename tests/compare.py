@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "cust_master", "cust_address_hist", "acct_master", "acct_status_hist", "ledger_txn", "atm_txn",
-    "atm_site", "transfer_order", "app_event", "ref_channel", "ref_code", "ref_bank",
+    "atm_site", "transfer_order", "transfer_status_event", "app_event", "ref_channel", "ref_code", "ref_bank",
 )
 
 
