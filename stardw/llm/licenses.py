@@ -113,6 +113,9 @@ for _label, _kind, _versions in [("gpl", "", "123"), ("lgpl", "(?:lesser|library
 
 HITS = "array<struct<start:int,end:int,priority:int,label:string,confidence:double>>"
 
+#: Letters between an SPDX tag and the last identifier of its expression, at most.
+EXPRESSION = 500
+
 #: Ways to state a license around its name: pattern, priority, confidence.
 FORMS = [
     (r"(?:licensed|released|distributed|published|available|covered|provided) under (?:the )?(?:terms of )?(?:the )?{}", 3, 0.95),
@@ -127,7 +130,7 @@ def _spdx_rules() -> list[tuple[str, str, str, int, float]]:
     out = []
     for name, label in labels.items():
         words, tag = name.lower().replace("-", " ").replace(".", " "), "spdx license identifier"
-        later = f"{words}(?<= {tag} (?:(?!copyright|spdx)[a-z0-9 ]){{1,80}} (?:or|and) {words})"
+        later = f"{words}(?<= {tag} (?:(?!copyright|spdx)[a-z0-9 ]){{1,{EXPRESSION}}} (?:or|and) {words})"
         out.append((label, " spdx license identifier ", f"(?<= )(?:{tag} {words}|{later})(?= )", 9, 1.0))
     return out
 
@@ -172,20 +175,25 @@ def _places(words: Column, rule: Column) -> Column:
 
 
 def _resolved(hits: Column) -> Column:
-    """Detections in text order without those inside others; of two that cross, the one of higher priority."""
-    order = F.array_sort(
-        F.transform(hits, lambda h: F.struct(h["start"], (-h["end"]).alias("e"), (-h["priority"]).alias("p"), h["label"], h.alias("hit")))
-    )
+    """Detections in text order: of two that cross the one of higher priority, then none that lies inside another."""
+    by_priority = F.array_sort(F.transform(hits, lambda h: F.struct((-h["priority"]).alias("p"), h["start"], (-h["end"]).alias("e"), h["label"], h.alias("hit"))))
+
+    def settle(kept: Column, item: Column) -> Column:
+        hit = item["hit"]
+
+        def crosses(other: Column) -> Column:
+            over = (other["start"] < hit["start"]) & (hit["start"] < other["end"]) & (other["end"] < hit["end"])
+            return over | ((hit["start"] < other["start"]) & (other["start"] < hit["end"]) & (hit["end"] < other["end"]))
+
+        return F.when(F.exists(kept, crosses), kept).otherwise(F.concat(kept, F.array(hit)))
 
-    def step(kept: Column, item: Column) -> Column:
-        hit, last = item["hit"], F.try_element_at(kept, F.lit(-1))
-        return (
-            F.when(last.isNull() | (hit["start"] >= last["end"]), F.concat(kept, F.array(hit)))
-            .when((hit["end"] > last["end"]) & (hit["priority"] > last["priority"]), F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(hit)))
-            .otherwise(kept)
-        )
+    def outermost(kept: Column, item: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        return F.when(last.isNull() | (item["hit"]["start"] >= last["end"]), F.concat(kept, F.array(item["hit"]))).otherwise(kept)
 
-    return F.aggregate(order, F.array().cast(HITS), step)
+    none = F.array().cast(HITS)
+    settled = F.transform(F.aggregate(by_priority, none, settle), lambda h: F.struct(h["start"], (-h["end"]).alias("e"), (-h["priority"]).alias("p"), h["label"], h.alias("hit")))
+    return F.aggregate(F.array_sort(settled), none, outermost)
 
 
 def license_scan(docs: DataFrame, text_column: str = "text") -> DataFrame:

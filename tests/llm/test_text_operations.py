@@ -265,3 +265,23 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
         docs = stage(spark, docs, folder)
         assert docs.dtypes == first.dtypes
     assert docs.count() > 0
+
+
+def test_crossing_detections_are_settled_before_inner_ones_go(spark):
+    def hits(*spans):
+        return [(a, b, p, label, 1.0) for a, b, p, label in spans]
+
+    rows = [
+        (hits((0, 10, 1, "a"), (2, 4, 2, "b"), (8, 12, 3, "c")),),  # c removes a, so b is inside nothing
+        (hits((0, 4, 2, "a"), (3, 8, 3, "b"), (7, 9, 4, "c")),),
+        (hits((0, 9, 1, "a"), (2, 4, 5, "b")),),
+        ([],),
+    ]
+    found = spark.createDataFrame(rows, f"hits {licenses.HITS.replace(':', ' : ')}").select(licenses._resolved(F.col("hits")).alias("kept"))
+    assert [[h.label for h in r.kept] for r in found.collect()] == [["b", "c"], ["a", "c"], ["a"], []]
+
+
+def test_every_identifier_of_a_long_expression_is_found(spark):
+    names = ["MIT", "Apache-2.0", "MPL-2.0", "EPL-2.0", "ISC", "BSL-1.0", "CC0-1.0", "GPL-2.0-or-later", "LGPL-3.0-only", "Zlib"]
+    docs = spark.createDataFrame([(1, "SPDX-License-Identifier: " + " OR ".join(names))], "doc_id long, text string")
+    assert len(licenses.license_scan(docs).first().detections) == len(names)
