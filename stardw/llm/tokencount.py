@@ -13,7 +13,6 @@ are counted once, and come back as one number each.
 from __future__ import annotations
 
 import re
-import secrets
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -21,14 +20,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stardw.llm.storage import saved, small_batches
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK = 32 << 20
+BLOCK = 20 << 20
 #: Letters of a long text that are cut into words at a time.
 PART = 1 << 20
 
@@ -83,10 +83,15 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
 _BLOCKS = "block long, ids array<long>, n_bytes array<long>, added array<long>, kinds array<long>, place binary, times binary, words array<string>"
 
 
+def _pair(high: Column, low: Column) -> Column:
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long"))
+
+
 class _Block:
     """Word frequencies of some texts; a word's place is the order in which the block met it."""
 
-    def __init__(self) -> None:
+    def __init__(self, number: int) -> None:
+        self.number = number
         self.rows: list[tuple[int | None, int, int, int]] = []
         self.entries: list[np.ndarray] = []
         self.place: defaultdict[str, int] = defaultdict()
@@ -102,7 +107,7 @@ class _Block:
     def row(self) -> pa.RecordBatch:
         entries = np.concatenate(self.entries)
         steps = _packed(np.diff(entries >> 32, prepend=0))  # ascending within a text, so mostly small
-        columns = [[secrets.randbits(63)], *([list(x)] for x in zip(*self.rows, strict=True)), [steps], [_packed(entries & 0xFFFFFFFF)], [list(self.place)]]
+        columns = [[self.number], *([list(x)] for x in zip(*self.rows, strict=True)), [steps], [_packed(entries & 0xFFFFFFFF)], [list(self.place)]]
         long = pa.list_(pa.int64())
         types = [pa.int64(), long, long, long, long, pa.binary(), pa.binary(), pa.list_(pa.string())]
         names = ["block", "ids", "n_bytes", "added", "kinds", "place", "times", "words"]
@@ -120,12 +125,13 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of, block = WordCutter(shared.value), _Block()
+        first = TaskContext.get().partitionId() << 11  # a task has fewer than 2,048 blocks
+        words_of, block = WordCutter(shared.value), _Block(first)
         for batch in small_batches(batches, 1):
             for number, text, size in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if block.rows and block.size + size > BLOCK:
                     yield block.row()
-                    block = _Block()
+                    block = _Block(block.number + 1)
                 block.add(number, size, *words_of(text))
         if block.rows:
             yield block.row()
@@ -144,7 +150,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
                 place, times, n_words = (batch.column(c)[i].as_py() for c in ("place", "times", "n_words"))
                 bounds = np.concatenate([[0], np.cumsum(kinds.to_numpy())])
                 pieces = np.zeros(n_words, np.int64)
-                pieces[counts.field("place").to_numpy()] = counts.field("pieces").to_numpy()
+                pieces[counts.to_numpy() >> 32] = counts.to_numpy() & 0xFFFFFFFF
                 each = pieces[np.cumsum(_unpacked(place, bounds[-1]), dtype=np.int32)] * _unpacked(times, bounds[-1])
                 sums = np.concatenate([[0], np.cumsum(each)])[bounds]
                 yield pa.record_batch([ids, n_bytes, pa.array(np.diff(sums) + added.to_numpy())], names=["id", "n_bytes", "n_tokens"])
@@ -152,9 +158,11 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text).withColumn("size", F.octet_length("text").cast("long"))
     blocks = saved(texts.mapInArrow(cut, _BLOCKS), "word_frequencies")
+    # A word's places, one per block at most, and its pieces there travel as pairs of 32-bit numbers in one.
     words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    distinct = words.groupBy("word").agg(F.collect_list(F.struct("block", "place")).alias("places"))  # a place per block at most
-    pieces = distinct.mapInArrow(count, "pieces long, places array<struct<block: long, place: int>>")
-    back = pieces.select("pieces", F.inline("places")).groupBy("block").agg(F.collect_list(F.struct("place", "pieces")).alias("counts"))
+    distinct = words.groupBy("word").agg(F.collect_list(_pair(F.col("block"), F.col("place"))).alias("places"))
+    pieces = distinct.mapInArrow(count, "pieces long, places array<long>").select("pieces", F.explode("places").alias("at"))
+    counts = F.collect_list(_pair(F.col("at").bitwiseAND(0xFFFFFFFF), F.col("pieces"))).alias("counts")
+    back = pieces.groupBy(F.shiftright("at", 32).alias("block")).agg(counts)
     frequencies = blocks.select("block", "ids", "n_bytes", "added", "kinds", "place", "times", F.size("words").alias("n_words"))
     return frequencies.join(back, "block", "left").mapInArrow(total, "id long, n_bytes long, n_tokens long")
