@@ -33,7 +33,7 @@ _HEADER = struct.Struct("<5q")  # documents, ids, blocks, words, escapes
 _FOOTER = struct.Struct("<q8s")  # chunks
 
 #: Split words whose ids a task keeps, at most.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 900_000
 _SIMPLE = re.compile(r"([^\W\d_]+)([,.;:!?]*)")
 _CONTROL_SPACES = re.compile("[\x1c-\x1f]")  # white space to str.split only
 
@@ -68,12 +68,14 @@ class WordTokenizer:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        simple = [(w, _SIMPLE.fullmatch(w)) for w in words]
-        # a word that ends in a combining mark is one piece with the punctuation behind it
-        cut = [(x, m[2]) if m and (x := _normal(m[1])).isalpha() else (w, "") for w, m in simple]
+        cut = []
+        for w in words:
+            m = None if w.isalpha() else _SIMPLE.fullmatch(w)
+            # a word that ends in a combining mark is one piece with the punctuation behind it
+            cut.append((m[1], m[2]) if m and _normal(m[1]).isalpha() else (w, ""))
         new = list({part for pair in cut for part in pair if part})
         tokenize = self.tokenizer.model.tokenize  # a normal word of letters is one piece
-        plain = [x for x in new if x.isalpha() and x == _normal(x)]
+        plain = [x for x in new if x.isalpha() and (x.islower() if x.isascii() else x == _normal(x))]
         parts = {x: [t.id for t in tokenize(x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_LETTERS))] for x in plain}
         rest = [x for x in new if x not in parts]
         parts.update(zip(rest, self._encode(rest), strict=True))
