@@ -12,6 +12,7 @@ are counted once, and come back as one number each.
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -40,12 +41,14 @@ _BETWEEN_WORDS = regex.compile(r"\S(?= \S)")
 class WordCutter:
     """Counts of a text's words, as the tokenizer cuts it."""
 
-    def __init__(self, json: str) -> None:
-        self.tokenizer = Tokenizer.from_str(json)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if self.tokenizer.normalizer or any(t.lstrip or t.rstrip or t.single_word for t in added):
+    def __init__(self, tokenizer_json: str) -> None:
+        spec = json.loads(tokenizer_json)
+        if spec["normalizer"] or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("only byte-level tokenizers that leave texts as they are can be counted word by word")
-        self.added = [t.content for t in added]
+        self.added = [t["content"] for t in spec["added_tokens"]]
+        # Cutting needs no vocabulary, which takes most of a tokenizer's memory.
+        spec["added_tokens"], spec["model"]["vocab"], spec["model"]["merges"] = [], {}, []
+        self.tokenizer = Tokenizer.from_str(json.dumps(spec))
         self.between = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
         self.letters: set[str] = set()  # met before, and known to both libraries
 
@@ -123,10 +126,11 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     empty ones have no tokens, and repeated rows or ids are counted each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    cutter = docs.sparkSession.sparkContext.broadcast(WordCutter(tokenizer_json))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 11  # a task has fewer than 2,048 blocks
-        words_of, block = WordCutter(shared.value), _Block(first)
+        words_of, block = cutter.value, _Block(first)
         for batch in small_batches(batches, 1):
             for number, text, size in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if block.rows and block.size + size > BLOCK:
@@ -138,7 +142,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(shared.value)
-        for batch in small_batches(batches, 0):
+        for batch in small_batches(batches, 0, 1 << 18):  # the library keeps far more than the ids of each word
             found = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
             pieces = pa.array([len(x.ids) for x in found], pa.int64())
             yield pa.record_batch([pieces, batch.column(1)], names=["pieces", "places"])
