@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -86,10 +86,6 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
 _BLOCKS = "block long, ids array<long>, n_bytes array<long>, added array<long>, kinds array<long>, place binary, times binary, words array<string>"
 
 
-def _pair(high: Column, low: Column) -> Column:
-    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long"))
-
-
 class _Block:
     """Word frequencies of some texts; a word's place is the order in which the block met it."""
 
@@ -142,31 +138,32 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(shared.value)
-        for batch in small_batches(batches, 0, 1 << 18):  # the library keeps far more than the ids of each word
-            found = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            pieces = pa.array([len(x.ids) for x in found], pa.int64())
-            yield pa.record_batch([pieces, batch.column(1)], names=["pieces", "places"])
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                ids, n_bytes, added, kinds, counts = (batch.column(c).slice(i, 1).flatten() for c in ("ids", "n_bytes", "added", "kinds", "counts"))
-                place, times, n_words = (batch.column(c)[i].as_py() for c in ("place", "times", "n_words"))
-                bounds = np.concatenate([[0], np.cumsum(kinds.to_numpy())])
-                pieces = np.zeros(n_words, np.int64)
-                pieces[counts.to_numpy() >> 32] = counts.to_numpy() & 0xFFFFFFFF
-                each = pieces[np.cumsum(_unpacked(place, bounds[-1]), dtype=np.int32)] * _unpacked(times, bounds[-1])
-                sums = np.concatenate([[0], np.cumsum(each)])[bounds]
-                yield pa.record_batch([ids, n_bytes, pa.array(np.diff(sums) + added.to_numpy())], names=["id", "n_bytes", "n_tokens"])
+        last, n_last = None, 0
+        for batch in batches:  # sorted by word
+            words = batch.column(0).dictionary_encode()
+            new = words.dictionary.to_pylist()
+            again = bool(new) and new[0] == last  # the batch goes on with the last word
+            found = tokenizer.encode_batch_fast(new[again:], add_special_tokens=False)
+            pieces = np.array([n_last] * again + [len(x.ids) for x in found], np.int64)
+            if new:
+                last, n_last = new[-1], pieces[-1]
+            yield pa.record_batch([*batch.columns[1:], pa.array(pieces[words.indices.to_numpy()])], names=["block", "place", "pieces"])
+
+    def total(frequencies: pa.Table, counts: pa.Table) -> pa.Table:
+        row = frequencies.slice(0, 1).to_pylist()[0]
+        bounds = np.concatenate([[0], np.cumsum(row["kinds"], dtype=np.int64)])
+        pieces = np.zeros(len(counts), np.int64)
+        pieces[counts["place"].to_numpy()] = counts["pieces"].to_numpy()
+        places = np.cumsum(_unpacked(row["place"], bounds[-1]), dtype=np.int32)
+        each = pieces[places] * _unpacked(row["times"], bounds[-1])
+        sums = np.concatenate([[0], np.cumsum(each)])[bounds]
+        columns = [pa.array(x, pa.int64()) for x in (row["ids"], row["n_bytes"], np.diff(sums) + np.array(row["added"]))]
+        return pa.table(columns, names=["id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text).withColumn("size", F.octet_length("text").cast("long"))
     blocks = saved(texts.mapInArrow(cut, _BLOCKS), "word_frequencies")
-    # A word's places, one per block at most, and its pieces there travel as pairs of 32-bit numbers in one.
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    distinct = words.groupBy("word").agg(F.collect_list(_pair(F.col("block"), F.col("place"))).alias("places"))
-    pieces = distinct.mapInArrow(count, "pieces long, places array<long>").select("pieces", F.explode("places").alias("at"))
-    counts = F.collect_list(_pair(F.col("at").bitwiseAND(0xFFFFFFFF), F.col("pieces"))).alias("counts")
-    back = pieces.groupBy(F.shiftright("at", 32).alias("block")).agg(counts)
-    frequencies = blocks.select("block", "ids", "n_bytes", "added", "kinds", "place", "times", F.size("words").alias("n_words"))
-    return frequencies.join(back, "block", "left").mapInArrow(total, "id long, n_bytes long, n_tokens long")
+    words = blocks.select(F.posexplode("words").alias("place", "word"), "block").select("word", "block", "place")
+    pieces = words.repartition("word").sortWithinPartitions("word").mapInArrow(count, "block long, place int, pieces long")
+    frequencies = blocks.drop("words").groupBy("block")
+    return frequencies.cogroup(pieces.groupBy("block")).applyInArrow(total, "id long, n_bytes long, n_tokens long")
