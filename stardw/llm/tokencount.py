@@ -127,7 +127,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 11  # a task has fewer than 2,048 blocks
         words_of, block = cutter.value, _Block(first)
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, 1 << 20):
             for number, text, size in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if block.rows and block.size + size > BLOCK:
                     yield block.row()
@@ -147,13 +147,15 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
             pieces = np.array([n_last] * again + [len(x.ids) for x in found], np.int64)
             if new:
                 last, n_last = new[-1], pieces[-1]
-            yield pa.record_batch([*batch.columns[1:], pa.array(pieces[words.indices.to_numpy()])], names=["block", "place", "pieces"])
+            at = batch.column(1).to_numpy()
+            yield pa.record_batch([pa.array(at >> 32), pa.array(at << 32 | pieces[words.indices.to_numpy()])], names=["block", "counted"])
 
     def total(frequencies: pa.Table, counts: pa.Table) -> pa.Table:
         row = frequencies.slice(0, 1).to_pylist()[0]
         bounds = np.concatenate([[0], np.cumsum(row["kinds"], dtype=np.int64)])
         pieces = np.zeros(len(counts), np.int64)
-        pieces[counts["place"].to_numpy()] = counts["pieces"].to_numpy()
+        counted = counts["counted"].to_numpy()
+        pieces[counted >> 32] = counted & 0xFFFFFFFF
         places = np.cumsum(_unpacked(row["place"], bounds[-1]), dtype=np.int32)
         each = pieces[places] * _unpacked(row["times"], bounds[-1])
         sums = np.concatenate([[0], np.cumsum(each)])[bounds]
@@ -163,7 +165,9 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text).withColumn("size", F.octet_length("text").cast("long"))
     blocks = saved(texts.mapInArrow(cut, _BLOCKS), "word_frequencies")
-    words = blocks.select(F.posexplode("words").alias("place", "word"), "block").select("word", "block", "place")
-    pieces = words.repartition("word").sortWithinPartitions("word").mapInArrow(count, "block long, place int, pieces long")
+    # Block and place of a word, and then place and pieces, share one number: the rows are many and short.
+    at = F.shiftleft("block", 32).bitwiseOR(F.col("place").cast("long")).alias("at")
+    words = blocks.select(F.posexplode("words").alias("place", "word"), "block").select("word", at)
+    pieces = words.repartition("word").sortWithinPartitions("word").mapInArrow(count, "block long, counted long")
     frequencies = blocks.drop("words").groupBy("block")
     return frequencies.cogroup(pieces.groupBy("block")).applyInArrow(total, "id long, n_bytes long, n_tokens long")
