@@ -1,28 +1,30 @@
 """Toxicity of texts by two Kneser-Ney models of words, letter by letter.
 
-One model is learnt from texts labelled toxic and one from ordinary texts.  An
-expression's evidence is the difference of its log-likelihoods under the two,
-per letter, and a text is as toxic as its most toxic expression: a single insult
-counts as much in a long text as in a short one.
-
-Letter sequences of up to five letters are counted, in absolute discounting
-with interpolation: the longest ones by texts, shorter ones by the number of
-distinct words that have them.  Where a class has not seen a sequence it falls
-back to shorter ones, and in the end to letters counted over both classes, so a
-rare form of a known insult is recognised by its stem, and a rare harmless word
-is equally rare for both.
-
-The counts live in a table of fixed size by hash, which is small enough for
-every task.  What the difference means as a probability is learnt on texts that
-a first pair of models, from the other half of the labels, has not seen.
+One model is learnt from texts labelled toxic and one from ordinary texts.  Each
+predicts a word's next letter from the letters before it, by absolute discounting:
+``DISCOUNT`` texts are taken off every count, and what is taken off is spread by the
+counts of both classes together.  So a beginning that few texts have is equally
+likely under both models, and a rare form of a known insult is told by its stem.
+
+A word's evidence is the difference of its log-likelihoods.  A text's is that of its
+``TELLING`` most toxic words, added up and divided by the logarithm of how many words
+it has: among more ordinary words the highest differences are higher by chance.
+What the evidence means as a probability is learnt on texts that a first pair of
+models, from the other half of the labels, has not seen.
+
+Beginnings are counted under 64-bit hashes in a Spark table that grows with the
+labelled texts; only those that more than ``DISCOUNT`` texts have go to the tasks.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 import string
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,8 @@ from pyspark.sql import functions as F
 from stardw.llm.storage import saved, small_batches
 from stardw.llm.wordhash import BASE, EXACT, mix
 
-ORDER = 5
-SLOTS = 1 << 20
-DISCOUNT = 0.75
-NO_CONTEXT = 0
+DISCOUNT = 2
+TELLING = 4
 #: Labelled texts that the models learn from, at most.
 LABELLED_ROWS = 100_000
 #: Scored words that a task keeps, at most.
@@ -55,27 +55,22 @@ def expressions(text: str | None) -> set[str]:
     return out
 
 
-def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of the sequences that end in each letter, by length, those of their contexts, and the letters of each word.
+def _beginnings(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all beginnings of each word and of what stands before their last letter, and the number of each word's.
 
-    A letter is a byte of UTF-8, and each word begins with a mark that is only
-    context and ends with one that is a letter too.  Sequences that would begin
-    before the word have slot -1.
+    A letter is a byte of UTF-8; the whole word ends with a mark that is a letter too.
     """
-    data = [f"^{w}$".encode() for w in words]
+    data = [f"{w}$".encode() for w in words]
     codes = EXACT[np.frombuffer(b"".join(data), np.uint8)]
     sizes = np.fromiter(map(len, data), np.int64, len(data))
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    own, context = np.full((2, len(codes), ORDER), -1, np.int64)
-    joined = np.zeros(len(codes), np.uint64)
-    for k in range(ORDER):
-        before = np.append(np.uint64(0), joined[:-1])  # the k letters before this one
-        joined = before * np.uint64(BASE) + codes if k else codes
-        there = place >= k
-        own[there, k] = mix(joined[there] + np.uint64(k)) % np.uint64(SLOTS)
-        context[there, k] = mix(before[there] + np.uint64(ORDER + k)) % np.uint64(SLOTS) if k else NO_CONTEXT
-    letter = place > 0
-    return own[letter], context[letter], sizes - 1
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(codes)) - np.repeat(starts, sizes)
+    powers = np.cumprod(np.full(place.max(initial=0) + 1, BASE, np.uint64), dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers[place], dtype=np.uint64))
+    own = mix(sums[1:] - np.repeat(sums[starts], sizes)).view(np.int64)
+    before = np.append(0, own[:-1])
+    before[starts] = 0
+    return own, before, sizes
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,50 +93,37 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(slot, context, counts) of all letter sequences of (word, counts)."""
+def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(beginning, context, counts) of all beginnings of (word, counts)."""
     for batch in small_batches(batches, 0, 1 << 19):
-        own, before, letters = _sequences(batch.column(0).to_pylist())
-        owner = np.repeat(np.repeat(np.arange(len(batch)), letters), ORDER)
-        there = own.ravel() >= 0
-        slot, context, owner = own.ravel()[there], before.ravel()[there], owner[there]
-        longest = np.append(own[:, 1:] < 0, np.ones((len(own), 1), bool), axis=1).ravel()[there]
-        counts = np.stack([batch.column(1 + k).to_numpy() for k in range(4)], axis=1).reshape(-1, 4)[owner]
-        counts = np.where(longest[:, None], counts, np.minimum(counts, 1))
-        slots, first, inverse = np.unique(slot, return_index=True, return_inverse=True)
-        sums = np.stack([np.bincount(inverse, counts[:, k], len(slots)) for k in range(4)], axis=1).astype(np.int64)
-        columns = [pa.array(slots), pa.array(context[first]), *(pa.array(sums[:, k]) for k in range(4))]
-        yield pa.record_batch(columns, names=["slot", "context", *_COUNTS])
+        own, before, letters = _beginnings(batch.column(0).to_pylist())
+        keys, first, inverse = np.unique(own, return_index=True, return_inverse=True)
+        counts = [np.repeat(batch.column(1 + k).to_numpy(), letters) for k in range(4)]
+        sums = [pa.array(np.bincount(inverse, x, len(keys)).astype(np.int64)) for x in counts]
+        yield pa.record_batch([pa.array(keys), pa.array(before[first]), *sums], names=["beginning", "context", *_COUNTS])
 
 
 class WordModel:
-    """Log-likelihood difference per letter of words, from counts by slot: (toxic, ordinary) columns."""
-
-    def __init__(self, slot: np.ndarray, context: np.ndarray, counts: np.ndarray) -> None:
-        base = context == NO_CONTEXT
-        counts = np.where(base[:, None], counts.sum(axis=1, keepdims=True), counts).astype(np.float64)
-        self.share, self.rest = np.zeros((2, SLOTS), np.float32), np.ones((2, SLOTS), np.float32)
-        for c in range(2):
-            total = np.bincount(context, counts[:, c], SLOTS)
-            kinds = np.bincount(context, counts[:, c] > 0, SLOTS)
-            self.share[c][slot] = np.maximum(counts[:, c] - DISCOUNT, 0) / np.maximum(total[context], 1)
-            self.rest[c] = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+    """Evidence of texts, from (beginning, own, rest): log ratios of a beginning's last letter, and of a rare letter after it."""
+
+    def __init__(self, table: pd.DataFrame) -> None:
+        table = table.sort_values("beginning")
+        self.keys = np.append(table.beginning.to_numpy(np.int64), np.iinfo(np.int64).max)
+        self.own, self.rest = (np.append(table[c].to_numpy(np.float32), np.float32(0)) for c in ("own", "rest"))
         self.known: dict[str, float] = {}
 
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.keys, keys)
+        return at, self.keys[at] == keys
+
     def _learn(self, words: list[str]) -> None:
-        grams, contexts, letters = _sequences(words)
-        logs = []
-        for c in range(2):
-            p = np.full(len(grams), 1 / 256)
-            for k in range(ORDER):
-                there = grams[:, k] >= 0
-                p = np.where(there, self.share[c][grams[:, k]] + self.rest[c][contexts[:, k]] * p, p)
-            logs.append(np.log(p))
-        sums = np.add.reduceat(logs[0] - logs[1], np.cumsum(letters) - letters)
-        self.known.update(zip(words, (sums / letters).tolist(), strict=True))
+        own, before, letters = _beginnings(words)
+        (at, there), (context, known) = self._find(own), self._find(before)
+        ratios = np.where(there, self.own[at], np.where(known, self.rest[context], 0))
+        self.known.update(zip(words, np.add.reduceat(ratios, np.cumsum(letters) - letters).tolist(), strict=True))
 
     def __call__(self, text: str | None) -> float:
-        """The highest difference of the text's words; -10 for a text without words."""
+        """The evidence of a text; 0 for one without words."""
         words = expressions(text)
         new = [w for w in words if w not in self.known]
         if new:
@@ -149,7 +131,28 @@ class WordModel:
                 self.known.clear()
                 new = list(words)
             self._learn(new)
-        return max(map(self.known.__getitem__, words), default=-10.0)
+        return sum(heapq.nlargest(TELLING, map(self.known.__getitem__, words))) / math.log(10 + len(words))
+
+
+def _word_model(counts: DataFrame, toxic: Column, plain: Column) -> WordModel:
+    """The models learnt from the given counts of each beginning."""
+    counts = counts.select("beginning", "context", toxic.alias("toxic"), plain.alias("plain"))
+    sums = [F.sum(c).alias(f"all_{c}") for c in ("toxic", "plain")]
+    taken = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"taken_{c}") for c in ("toxic", "plain")]
+    contexts = counts.groupBy(F.col("context").alias("key")).agg(*sums, *taken)
+    rest = {c: F.when(F.col(f"all_{c}") > 0, F.col(f"taken_{c}") / F.col(f"all_{c}")).otherwise(1.0) for c in ("toxic", "plain")}
+    contexts = contexts.select("key", "all_toxic", "all_plain", rest["toxic"].alias("rest_toxic"), rest["plain"].alias("rest_plain"))
+    both = (F.col("toxic") + F.col("plain")) / (F.col("all_toxic") + F.col("all_plain"))
+
+    def chance(c: str) -> Column:
+        kept = F.greatest(F.col(c) - DISCOUNT, F.lit(0)) / F.greatest(F.col(f"all_{c}"), F.lit(1))
+        return kept + F.col(f"rest_{c}") * both
+
+    frequent = counts.where(F.col("toxic") + F.col("plain") > DISCOUNT).join(contexts, F.col("context") == F.col("key"))
+    own = frequent.select("beginning", F.log(chance("toxic") / chance("plain")).cast("float").alias("own"))
+    after = contexts.select("key", F.log(F.col("rest_toxic") / F.col("rest_plain")).cast("float").alias("rest"))
+    table = own.join(after, F.col("beginning") == F.col("key"), "left").select("beginning", "own", F.coalesce("rest", F.lit(0.0)).alias("rest"))
+    return WordModel(table.toPandas())  # bounded by LABELLED_ROWS
 
 
 def _evidence(docs: DataFrame, model: WordModel, columns: str) -> DataFrame:
@@ -198,15 +201,14 @@ def toxicity(
     sums = [F.sum(c).alias(c) for c in _COUNTS]
     counted = "long, ".join(f"{c} " for c in _COUNTS) + "long"
     words = learnt.mapInArrow(_count_words, f"word string, {counted}").groupBy("word").agg(*sums)
-    rows = words.mapInArrow(_count_sequences, f"slot long, context long, {counted}")
-    table = rows.groupBy("slot").agg(F.min("context").alias("context"), *sums).toPandas()  # SLOTS rows at most
-    slot, context, counts = table.slot.to_numpy(np.int64), table.context.to_numpy(np.int64), table[_COUNTS].to_numpy(np.int64)
+    rows = words.mapInArrow(_count_beginnings, f"beginning long, context long, {counted}")
+    counts = saved(rows.groupBy("beginning").agg(F.min("context").alias("context"), *sums), "beginnings")
 
-    first = WordModel(slot, context, counts[:, :2])
+    first = _word_model(counts, F.col("toxic_0"), F.col("plain_0"))
     unseen = _evidence(learnt.where("which >= 2").select("which", "text"), first, "which int, evidence double")
     curve = unseen.groupBy(F.round("evidence", 2).alias("x")).agg(F.sum(3 - F.col("which")).alias("toxic"), F.sum(F.col("which") - 2).alias("plain"))
     curve = curve.toPandas().astype(float)  # as many rows as two-digit values
     slope, offset = _fit(curve.x.to_numpy(), curve.toxic.to_numpy(), curve.plain.to_numpy())
-    model = WordModel(slot, context, counts[:, :2] + counts[:, 2:])
+    model = _word_model(counts, F.col("toxic_0") + F.col("toxic_1"), F.col("plain_0") + F.col("plain_1"))
     scored = _evidence(texts, model, "id long, evidence double")
     return scored.select(F.col("id").alias("doc_id"), (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"), "evidence")

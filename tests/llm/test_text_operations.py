@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -234,10 +235,41 @@ def test_toxic_texts_are_told_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("id").cast("string")) % 3 == 1
     found = toxicity.toxicity(docs, labels, ~held_out).withColumnRenamed("doc_id", "id").where(held_out)
-    rows = found.join(labels, F.col("id") == F.col("doc_id")).select("score", "toxic").toPandas()
+    named = found.join(labels, F.col("id") == F.col("doc_id")).drop("doc_id")
+    rows = named.join(docs, F.col("id") == F.col("doc_id")).select("score", "toxic", "lang").toPandas()
     told, toxic = rows.score >= 0.7, rows.toxic == 1
-    assert (toxic & told).sum() > 0.5 * toxic.sum()  # insults made of ordinary syllables need more labels than this table has
+    assert (toxic & told).sum() >= 0.85 * toxic.sum()
     assert (~toxic & told).sum() < 0.005 * (~toxic).sum()
+    assert set(rows.lang[toxic & told]) == set(rows.lang[toxic])
+
+
+def test_word_evidence_is_the_difference_of_discounted_models(spark):
+    # Words and counts are made up for the test: (texts labelled toxic, ordinary texts).
+    words = {"blurk": (6, 0), "blurky": (3, 0), "bland": (1, 9), "oak": (2, 30), "rare": (1, 0)}
+    toxic, plain, both = Counter(), Counter(), Counter()
+    for word, (t, p) in words.items():
+        for end in range(1, len(word) + 2):
+            for table, n in ((toxic, t), (plain, p), (both, t + p)):
+                table[f"{word}$"[:end]] += n
+
+    def chance(table: Counter, start: str) -> float:
+        share = {x: both[x] for x in both if len(x) == len(start) and x[:-1] == start[:-1]}
+        total = sum(table[x] for x in share)
+        spread = sum(min(table[x], toxicity.DISCOUNT) for x in share) / total if total else 1
+        rare = both[start] <= toxicity.DISCOUNT  # all that is left is spread by the same counts
+        kept = 0 if rare or not total else max(table[start] - toxicity.DISCOUNT, 0) / total
+        return kept + spread * (1 if rare else both[start] / sum(share.values()))
+
+    def evidence(word: str) -> float:
+        return sum(math.log(chance(toxic, f"{word}$"[:end]) / chance(plain, f"{word}$"[:end])) for end in range(1, len(word) + 2))
+
+    counts = spark.createDataFrame([(w, t, p, 0, 0) for w, (t, p) in words.items()], "word string, a long, b long, c long, d long")
+    rows = counts.mapInArrow(toxicity._count_beginnings, "beginning long, context long, a long, b long, c long, d long")
+    table = rows.groupBy("beginning").agg(F.min("context").alias("context"), F.sum("a").alias("a"), F.sum("b").alias("b"))
+    model = toxicity._word_model(table, F.col("a"), F.col("b"))
+    for word in ("blurk", "blurky", "bland", "oak"):
+        assert model(word) == pytest.approx(evidence(word) / math.log(11), abs=1e-4)
+    assert model("blurkish") > 0 > model("oak") and model("") == model(None) == 0
 
 
 def test_toxicity_of_odd_rows(spark, odd_docs):
