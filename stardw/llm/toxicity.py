@@ -24,7 +24,6 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,10 +105,11 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 class WordModel:
     """Evidence of texts, from (beginning, own, rest): log ratios of a beginning's last letter, and of a rare letter after it."""
 
-    def __init__(self, table: pd.DataFrame) -> None:
-        table = table.sort_values("beginning")
-        self.keys = np.append(table.beginning.to_numpy(np.int64), np.iinfo(np.int64).max)
-        self.own, self.rest = (np.append(table[c].to_numpy(np.float32), np.float32(0)) for c in ("own", "rest"))
+    def __init__(self, table: pa.Table) -> None:
+        keys, own, rest = (table.column(c).to_numpy() for c in ("beginning", "own", "rest"))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.own, self.rest = (np.append(x[order], np.float32(0)) for x in (own, rest))
         self.known: dict[str, float] = {}
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,8 +151,8 @@ def _word_model(counts: DataFrame, toxic: Column, plain: Column) -> WordModel:
     frequent = counts.where(F.col("toxic") + F.col("plain") > DISCOUNT).join(contexts, F.col("context") == F.col("key"))
     own = frequent.select("beginning", F.log(chance("toxic") / chance("plain")).cast("float").alias("own"))
     after = contexts.select("key", F.log(F.col("rest_toxic") / F.col("rest_plain")).cast("float").alias("rest"))
-    table = own.join(after, F.col("beginning") == F.col("key"), "left").select("beginning", "own", F.coalesce("rest", F.lit(0.0)).alias("rest"))
-    return WordModel(table.toPandas())  # bounded by LABELLED_ROWS
+    table = own.join(after, F.col("beginning") == F.col("key"), "left").select("beginning", "own", F.coalesce("rest", F.lit(0.0)).cast("float").alias("rest"))
+    return WordModel(table.toArrow())  # bounded by LABELLED_ROWS
 
 
 def _evidence(docs: DataFrame, model: WordModel, columns: str) -> DataFrame:
