@@ -100,6 +100,14 @@ def read_latest_version(spark: SparkSession, folder: str) -> str | None:
     return read_marker(spark, f"{folder}/{names[-1]}") if names else None
 
 
+#: Folders of table data that this process has written; upkeep removes nothing else.
+_made_here: set[str] = set()
+
+
+def made_here(path: str) -> bool:
+    return path in _made_here
+
+
 def write_tasks(spark: SparkSession) -> int:
     """Tasks for a partitioned write: the session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -123,6 +131,8 @@ def write_partitioned(
     day's file alone.
     """
     order = [part, *cluster_by]
+    if mode != "append":
+        _made_here.add(path)
     (
         df.repartitionByRange(write_tasks(df.sparkSession), *order)
         .sortWithinPartitions(*order)
@@ -162,14 +172,17 @@ def upserts_of(spark: SparkSession, path: str) -> int:
 def read_table(spark: SparkSession, path: str, schema: T.StructType, upserts: int | None = None) -> DataFrame:
     """Read a written table with its declared schema, columns in schema order.
 
-    With ``upserts`` it is read as its first so many upserts left it.
+    With ``upserts`` it is read as its first so many upserts left it, as long as
+    upkeep has not dropped what they replaced.
     """
-    names = schema.fieldNames()
+    names, version = schema.fieldNames(), upserts_of(spark, path)
     table, state = spark.read.schema(schema).parquet(path).select(*names), _rewritten(spark, path, upserts)
     if not state:
         return table
     day, days = _day_text(state["part"]), state["days"]
     runs = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(f"{path}.runs")
+    if upserts is None and upserts_of(spark, path) != version:
+        return read_table(spark, path, schema)  # replaced since the marker was read, so its folders may be gone
     current = [f"{run}/{d}" for d, run in days.items() if run]
     rewritten = runs.where(F.concat("run", F.lit("/"), day).isin(current)).select(*names)
     return table.where(~day.isin(list(days))).unionByName(rewritten)
@@ -226,3 +239,22 @@ def _upsert_saved(
     filled = {name.split("=", 1)[1] for name in list_dirs(spark, folder) if "=" in name}
     days = _rewritten(spark, path).get("days", {}) | {d: run if d in filled else "" for d in touched}
     write_version(spark, f"{path}.days", next_version(spark, f"{path}.days"), json.dumps({"part": part, "days": days}))
+
+
+def merge_days(spark: SparkSession, path: str, days: Sequence[str], schema: T.StructType, part: str, cluster_by: Sequence[str] = ()) -> None:
+    """Write each of ``days``, named as its folder is, as one sorted file; a day must fit one task.
+
+    Readers see the old files until the marker names the new ones.
+    """
+    run = uuid.uuid4().hex
+    folder = f"{path}.runs/run={run}"
+    _made_here.add(folder)
+    rows = read_table(spark, path, schema).where(_day_text(part).isin(list(days)))
+    rows.repartition(write_tasks(spark), part).sortWithinPartitions(part, *cluster_by).write.partitionBy(part).parquet(folder)
+    named = _rewritten(spark, path).get("days", {}) | dict.fromkeys(days, run)
+    write_version(spark, f"{path}.days", next_version(spark, f"{path}.days"), json.dumps({"part": part, "days": named}))
+
+
+def current_runs(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each day rewritten since the first write, the run that holds it ("" if the day is empty now)."""
+    return _rewritten(spark, path).get("days", {})
