@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stardw.llm import decontamination, licenses, mixing, neardup, quality, sharding, tokencount, tokens, topk, toxicity, veccodes, warc
 from stardw.llm.spread import join_spread
 from stardw.llm.storage import saved
+from stardw.session import new_location
 
 SHARD_BYTES = 64 << 20
 #: Tokens that a model takes at a time.
@@ -32,10 +33,12 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document, in shards of at most 64 MiB of text."""
-    docs = _table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("size"))
-    placed = sharding.assign_shards(docs, ["doc_id"], F.col("size"), SHARD_BYTES)
-    return placed.select("row.doc_id", "n_bytes", "shard", "depth", "shard_bytes", "shard_rows")
+    """The shard of each document, read back from the shards written, of at most 64 MiB of text each."""
+    placed = sharding.assign_shards(_table(spark, folder, "documents"), ["doc_id"], F.octet_length("text"), SHARD_BYTES)
+    stored = sharding.write_shards(placed, new_location(spark, "llm", "document_shards"))
+    docs = stored.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.col(stored.columns[-1]).alias("shard"))
+    sizes = docs.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    return docs.join(sizes, "shard").select("doc_id", "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes", "shard_rows")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stardw.llm.storage import saved
 
@@ -64,7 +65,18 @@ def assign_shards(frame: DataFrame, keys: Sequence[str], size: Column, limit: in
         low, high = high + 1, min(CODE_BITS, high + 12)
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the rows below ``path``, one folder per shard; each shard fits one task by its limit."""
-    shards = assigned.select("row.*", F.concat(F.lit("s"), "shard").alias("_shard"))
-    shards.repartition("_shard").write.partitionBy("_shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str) -> DataFrame:
+    """Write the rows below ``path``, one folder per shard, and read them back: the rows' columns and their shard's name.
+
+    Each shard fits one task by its limit.  The last column is the shard's; it is
+    called ``shard``, with underscores before it if the rows have such a column.
+    """
+    fields = assigned.schema["row"].dataType.fields
+    name, taken = "shard", {f.name.lower() for f in fields}
+    while name in taken:
+        name = f"_{name}"
+    # The letter keeps Spark from reading a name like 0110 as a number.
+    shards = assigned.select("row.*", F.concat(F.lit("s"), "shard").alias(name))
+    shards.repartition(name).write.partitionBy(name).parquet(path)
+    stored = assigned.sparkSession.read.schema(T.StructType([*fields, T.StructField(name, T.StringType())])).parquet(path)
+    return stored.withColumn(name, F.substring(name, 2, CODE_BITS))

@@ -317,3 +317,21 @@ def test_every_identifier_of_a_long_expression_is_found(spark):
     names = ["MIT", "Apache-2.0", "MPL-2.0", "EPL-2.0", "ISC", "BSL-1.0", "CC0-1.0", "GPL-2.0-or-later", "LGPL-3.0-only", "Zlib"]
     docs = spark.createDataFrame([(1, "SPDX-License-Identifier: " + " OR ".join(names))], "doc_id long, text string")
     assert len(licenses.license_scan(docs).first().detections) == len(names)
+
+
+def test_shards_hold_every_row_whole_and_fit_their_limit(spark):
+    rows = [(i % 3, "x" * (i % 40), f"own {i}") for i in range(500)] + [(None, None, None), (7, "y" * 5000, "long")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
+    placed = sharding.assign_shards(docs, ["doc_id"], F.octet_length("text"), 1000)
+    stored = sharding.write_shards(placed, new_folder(spark, "test_shards"))
+    assert stored.columns == ["doc_id", "text", "shard", "_shard"]
+    shards = defaultdict(list)
+    for row in stored.collect():
+        shards[row._shard].append(tuple(row)[:3])
+    assert sorted((r for part in shards.values() for r in part), key=repr) == sorted(rows, key=repr)
+    sizes = {name: sum(len(r[1] or "") for r in part) for name, part in shards.items()}
+    assert all(size <= 1000 or len(shards[name]) == 1 for name, size in sizes.items())
+    assert not any(a != b and b.startswith(a) for a in shards for b in shards)  # no shard lies inside another
+    assert all(size + sum(n for b, n in sizes.items() if b.startswith(a[:-1]) and b != a) > 1000 for a, size in sizes.items())
+    empty = sharding.assign_shards(docs.limit(0), ["doc_id"], F.octet_length("text"), 1000)
+    assert sharding.write_shards(empty, new_folder(spark, "test_shards")).count() == 0
