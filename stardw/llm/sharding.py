@@ -77,6 +77,6 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
         name = f"_{name}"
     # The letter keeps Spark from reading a name like 0110 as a number.
     shards = assigned.select("row.*", F.concat(F.lit("s"), "shard").alias(name))
-    shards.repartition(name).write.partitionBy(name).parquet(path)
+    shards.repartition(name).write.option("compression", "zstd").partitionBy(name).parquet(path)
     stored = assigned.sparkSession.read.schema(T.StructType([*fields, T.StructField(name, T.StringType())])).parquet(path)
     return stored.withColumn(name, F.substring(name, 2, CODE_BITS))
