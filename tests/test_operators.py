@@ -18,7 +18,7 @@ from stardw.operators.asof import lookup_as_of
 from stardw.operators.dedup import latest_delivery, latest_history_row
 from stardw.operators.scd import scd1_merge, scd2_initial, scd2_merge, scd3_merge, unknown_row, versions_from_history
 from stardw.plans.dimensions import build_calendar
-from stardw.session import new_location
+from stardw.session import LISTING_TASKS, new_location, use_utc
 from stardw.sources import tables
 from stardw.sources.tables import read_table, upsert_partitions
 
@@ -270,6 +270,21 @@ def test_calendar_weekday_and_empty_sources(spark):
 
 # --- fact upsert -----------------------------------------------------------------------------
 
+def test_many_day_folders_are_listed_by_few_tasks(spark):
+    use_utc(spark)
+    path, context = new_location(spark, "listed"), spark.sparkContext
+    spark.range(2 * LISTING_TASKS).selectExpr("id", "id AS day").repartition(8, "day").write.partitionBy("day").parquet(path)
+    context.setJobGroup("listing", "lists the day folders")
+    try:
+        found = read_table(spark, path, T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.LongType())]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= LISTING_TASKS
+    assert found.count() == 2 * LISTING_TASKS
+
+
 def test_upsert_moves_a_key_to_its_new_day_and_is_idempotent(spark):
     schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("v", T.LongType()),
                            T.StructField("date_sk", T.DateType())])
