@@ -10,6 +10,7 @@ import io
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -248,6 +249,25 @@ def test_interval_lookup_spreads_a_dominant_key_and_null_keys(spark):
     assert rows(found, "event_id", "out") == rows(plain, "event_id", "out")
 
 
+def test_interval_lookup_moves_each_version_once_and_splits_a_busy_key(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    events = spark.range(0, 40000, 1, 8).selectExpr(
+        "id AS event_id", "IF(id % 10 > 0, 'A', concat('K', id)) AS id", "timestamp'2025-06-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) AS ts")
+    newest = Window.partitionBy("id").orderBy(F.desc("valid_from"))  # versions that are grouped by key already
+    versions = _versions(spark).withColumn("n", F.row_number().over(newest))
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        out = lookup_as_of(events, versions, "id", "ts", "sk", "out")
+        assert len(out.collect()) == 40000
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert "Generate" not in plan and "skew=true" in plan
+
+
 def test_interval_lookup_is_a_hash_join(spark):
     out = lookup_as_of(_events(spark), _versions(spark), "id", "ts", "sk", "out")
     buf = io.StringIO()
