@@ -327,6 +327,18 @@ def test_stream_of_the_ledger_keeps_one_row_when_a_correction_empties_a_day(spar
     assert sorted((r.txn_id, r.event_ts.day) for r in found) == [("t1", 3), ("t2", 2)]
 
 
+def test_stream_state_keeps_the_rows_of_a_batch_at_hand(spark):
+    """Later steps of a batch take its current rows from the merge instead of joining the whole table again."""
+    state = streaming.LatestState(new_location(spark, "test_latest"), "ledger_txn", "txn_id", lambda: utc_date("event_ts"))
+    found = []
+    for batch in (_ledger(spark, ("t1", "a", 1, 1), ("t2", "a", 1, 0)), _ledger(spark, ("t1", "a", 3, 0), ("t2", "a", 2, 1))):
+        with state.merge(batch) as current:
+            assert current.storageLevel.useMemory
+            found.append(sorted((r.txn_id, r.event_ts.day) for r in current.collect()))
+        assert not current.storageLevel.useMemory
+    assert found == [[("t1", 1), ("t2", 1)], [("t1", 1), ("t2", 2)]]
+
+
 def test_watermarked_totals_count_rows_as_delivered(spark):
     folder = new_location(spark, "test_arrivals")
     _ledger(spark, ("t1", "a", 1, 0), ("t1", "a", 1, 0), ("t2", "a", 20, 0)).coalesce(1).write.mode("append").parquet(folder)
