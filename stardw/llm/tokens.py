@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ _FOOTER = struct.Struct("<q8s")  # chunks
 #: Split words whose ids a task keeps, at most.
 KEPT_WORDS = 900_000
 _SIMPLE = re.compile(r"([^\W\d_]+)([,.;:!?]*)")
-_CONTROL_SPACES = re.compile("[\x1c-\x1f]")  # white space to str.split only
+_CONTROL_SPACES = r"[\x1c-\x1f]"  # white space when words are split, but not to the tokenizer
 
 
 #: Byte-level vocabularies write bytes that don't print as the letters from U+0100 on, in order.
@@ -45,7 +46,9 @@ _BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate(_UNPRINTED)}
 
 def _normal(word: str) -> str:
     """The word composed and in lower case, letter by letter."""
-    return word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+    composed = word if word.isascii() else unicodedata.normalize("NFC", word)
+    # Only a sigma's lower case depends on the letters around it.
+    return "".join(map(str.lower, composed)) if "\u03a3" in composed else composed.lower()
 
 
 class WordTokenizer:
@@ -60,7 +63,7 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place: dict[str, int] = {"": 0}  # stands before and behind outer white space; has no ids
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.start, self.size = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
@@ -71,15 +74,21 @@ class WordTokenizer:
         cut = []
         for w in words:
             m = None if w.isalpha() else _SIMPLE.fullmatch(w)
+            letters, marks = m.groups() if m else (w, "")
+            normal = _normal(letters) if m or w.isalpha() else ""
             # a word that ends in a combining mark is one piece with the punctuation behind it
-            cut.append((m[1], m[2]) if m and _normal(m[1]).isalpha() else (w, ""))
-        new = list({part for pair in cut for part in pair if part})
+            cut.append((normal, marks, True) if normal.isalpha() else (w, "", False))
+        parts: dict[str, list[int]] = {}
         tokenize = self.tokenizer.model.tokenize  # a normal word of letters is one piece
-        plain = [x for x in new if x.isalpha() and (x.islower() if x.isascii() else x == _normal(x))]
-        parts = {x: [t.id for t in tokenize(x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_LETTERS))] for x in plain}
-        rest = [x for x in new if x not in parts]
+        for x in {a for a, _, plain in cut if plain}:
+            k = self.place.get(x)
+            if k is None:
+                parts[x] = [t.id for t in tokenize(x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+            else:
+                parts[x] = self.ids[self.start[k] : self.start[k] + self.size[k]].tolist()
+        rest = list({x for a, b, plain in cut for x in (b if plain else a,) if x})
         parts.update(zip(rest, self._encode(rest), strict=True))
-        found = [parts[a] + parts[b] if b else parts[a] for a, b in cut]
+        found = [parts[a] + parts[b] if b else parts[a] for a, b, _ in cut]
         flat = np.fromiter(chain.from_iterable(found), np.uint32)
         known = len(self.place)
         while self.used + len(flat) > len(self.ids):
@@ -93,29 +102,36 @@ class WordTokenizer:
         self.used += len(flat)
         self.place.update(zip(words, range(known, known + len(words)), strict=True))
 
-    def __call__(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end`` after each, and the number of each text's ids."""
         if len(self.place) > KEPT_WORDS:
             self.clear()
-        split = [[] if _CONTROL_SPACES.search(text or "") else (text or "").split() for text in texts]
-        new = list({w for words in split for w in words if w not in self.place})
+        texts = pc.fill_null(texts, "")
+        is_whole = pc.match_substring_regex(texts, _CONTROL_SPACES)
+        split = pc.utf8_split_whitespace(pc.if_else(is_whole, "", texts))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
+        new = [w for w in distinct if w not in self.place]
         if new:
             self._learn(new)
-        get = self.place.__getitem__
-        which = np.fromiter(map(get, chain.from_iterable(split)), np.int64)
+        places = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        which = places[words.indices.to_numpy()]
         sizes = self.size[which]
         ends = np.cumsum(sizes)
         flat = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[which] - ends + sizes, sizes)]
-        cuts = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        pieces = []
-        for i, text in enumerate(texts):
-            if text and not split[i]:
-                pieces.append(np.array(self._encode([text])[0], np.uint32))
-            else:
-                pieces.append(flat[cuts[i] : cuts[i + 1]])
-            pieces.append(np.array([end], np.uint32))
-        counts = np.fromiter((len(x) + 1 for x in pieces[0::2]), np.int64, len(texts))
-        return np.concatenate(pieces) if pieces else np.zeros(0, np.uint32), counts
+        cuts = np.concatenate([[0], ends])[np.cumsum([0, *pc.list_value_length(split).to_numpy()])]
+        counts = np.diff(cuts)
+        whole = np.flatnonzero(is_whole.to_numpy(zero_copy_only=False))
+        if len(whole):
+            found = self._encode(texts.take(pa.array(whole)).to_pylist())
+            counts[whole] = [len(x) for x in found]
+            flat = np.insert(flat, np.repeat(cuts[whole], counts[whole]), np.fromiter(chain.from_iterable(found), np.uint32))
+        counts += 1
+        ids = np.full(len(flat) + len(texts), end, np.uint32)
+        inside = np.ones(len(ids), bool)
+        inside[np.cumsum(counts) - 1] = False
+        ids[inside] = flat
+        return ids, counts
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -146,7 +162,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], encode: WordTokenizer, end: i
     with files.open_output_stream(f"{base}/{name}", compression=None) as out:
         out.write(MAGIC)
         for batch in small_batches(batches, 1):
-            ids, counts = encode(batch.column(1).to_pylist(), end)
+            ids, counts = encode(batch.column(1), end)
             data = _chunk(ids, batch.column(0), counts)
             out.write(data)
             offsets.append(at)

@@ -9,8 +9,10 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -124,6 +126,20 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd_docs):
         at += len(ids)
 
 
+def test_known_words_are_not_tokenised_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        encode = tokens.WordTokenizer(source.read())
+    encode(pa.array(["summer house"]), 1)
+    plain, asked = encode.tokenizer, []
+    model = SimpleNamespace(tokenize=lambda word: asked.append(word) or plain.model.tokenize(word))
+    monkeypatch.setattr(encode, "tokenizer", SimpleNamespace(model=model, encode_batch_fast=plain.encode_batch_fast))
+    monkeypatch.setattr(encode, "_encode", lambda texts, encoded=encode._encode: asked.extend(texts) or encoded(texts))
+    ids, counts = encode(pa.array(["Summer, HOUSE", None, "summer\x1chouse"]), 1)
+    assert asked == [",", "summer\x1chouse"]
+    expected = [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in ("Summer, HOUSE", "", "summer\x1chouse")]
+    assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(x) for x in expected]
+
+
 def test_archived_pages_round_trip(spark):
     pages = [(3, "http://a/ü\r\nX: y", "same"), (1, None, "same"), (2, "u", None), (5, "u", ""), (4, "u", "é" * 700_000), (None, "u", "same")]
     folder = new_folder(spark, "archives")
