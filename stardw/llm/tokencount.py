@@ -13,6 +13,7 @@ are counted once, and come back as one number each.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -75,6 +76,16 @@ class WordCutter:
         return found, len(between) - 1
 
 
+def task_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer for a Spark task, which works in the task's own thread.
+
+    By default the library starts a thread per core in every Python process, and
+    each of them keeps memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def _packed(values: np.ndarray) -> bytes:
     return pa.compress(values.astype("<i4").tobytes(), "zstd", asbytes=True)
 
@@ -141,7 +152,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
             yield block.row()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer = task_tokenizer(shared.value)
         for batch in small_batches(batches, 0, 1 << 18):  # the library keeps far more than the ids of each word
             found = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
             pieces = pa.array([len(x.ids) for x in found], pa.int64())

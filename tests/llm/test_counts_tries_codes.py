@@ -6,6 +6,8 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
@@ -41,6 +43,21 @@ def test_token_counts_equal_the_tokenizers(spark, tokenizer_json, monkeypatch):
     assert tokencount.token_counts(spark.createDataFrame([], "doc_id long, text string"), tokenizer_json).count() == 0
 
 
+def test_a_tasks_tokenizer_starts_no_threads():
+    code = """
+import os
+from stardw.llm import tokencount
+path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+with open(path, encoding="utf-8") as source:
+    tokenizer = tokencount.task_tokenizer(source.read())
+before = len(os.listdir("/proc/self/task"))
+tokenizer.encode_batch_fast(["some words"] * 1000, add_special_tokens=False)
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout.strip() == "0"
+
+
 def test_token_report(spark, small):
     found = jobs.document_token_counts(spark, small)
     assert found.columns == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
