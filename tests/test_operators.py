@@ -320,6 +320,25 @@ def test_upsert_moves_a_key_to_its_new_day_and_is_idempotent(spark):
     assert once == twice == [("e1", 10, date(2025, 1, 2)), ("e2", 2, date(2025, 1, 1)), ("e3", 30, None)]
 
 
+def test_rows_that_a_batch_replaces_are_found_without_moving_the_table(spark):
+    """Only keys and days are looked up; the few replaced rows then come from their own days by a broadcast."""
+    path = new_location(spark, "test_held")
+    table = spark.range(20_000).selectExpr("id AS event_id", "repeat(uuid(), 9) AS v", "date_add(DATE'2025-01-01', CAST(id % 5 AS INT)) AS date_sk")
+    table.write.partitionBy("date_sk").parquet(path)
+    table, limit = read_table(spark, path, table.schema), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        held = tables.find_held(table, spark.createDataFrame([(7,), (12,), (90_000,)], "event_id long"), "event_id", "date_sk")
+        replaced = held.rows(table)
+        plan = replaced._jdf.queryExecution().sparkPlan().toString()
+        assert plan.startswith("BroadcastHashJoin")  # below it stands how the keys were found
+        assert held.keys.columns == ["event_id", "date_sk"] and held.days == ["2025-01-03"]
+        assert sorted(r.event_id for r in replaced.collect()) == [7, 12]
+        held.keys.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_upsert_empties_a_day_and_survives_a_stop(spark, monkeypatch):
     schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("v", T.LongType()),
                            T.StructField("date_sk", T.DateType())])
