@@ -32,9 +32,9 @@ from stardw.schemas import (
     RAW_SCHEMAS,
 )
 from stardw.session import new_location, use_utc
-from stardw.sources.landing import LANDING, land, read_landed
+from stardw.sources.landing import LANDING, land, landed_rows, read_landed
 from stardw.sources.raw import RawTables, read_raw
-from stardw.sources.tables import read_marker, read_table, replace_table, write_marker, write_partitioned
+from stardw.sources.tables import in_few_tasks, read_marker, read_table, replace_table, write_marker, write_partitioned
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _DAY_MICROS = 86_400_000_000
@@ -229,8 +229,16 @@ def _change_rows(versions: DataFrame, first: datetime, k0: int) -> DataFrame:
 
 # --- nightly refresh -----------------------------------------------------------------------
 
+#: Tables with few rows in each of thousands of days.
+MASTERS = ("cust_master", "cust_address_hist", "acct_master", "acct_status_hist")
+
+
 class _Landed:
-    """Raw tables as landed under ``target``; lookups and sites straight from the deliveries."""
+    """Raw tables as landed under ``target``; lookups and sites straight from the deliveries.
+
+    So are the landed rows of :data:`MASTERS`: the dimensions need them all, and
+    planning a read of thousands of day folders takes the driver's memory.
+    """
 
     def __init__(self, spark: SparkSession, target: str, delivered: RawTables):
         self.spark, self.target, self.delivered = spark, target, delivered
@@ -241,7 +249,9 @@ class _Landed:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            if name in LANDING:
+            if name in MASTERS:
+                df = landed_rows(getattr(self.delivered, name), name)
+            elif name in LANDING:
                 df = read_landed(self.spark, self.target, name).select(*RAW_SCHEMAS[name].fieldNames())
             else:
                 df = getattr(self.delivered, name)
@@ -310,24 +320,16 @@ def save_warehouse(
     return paths
 
 
-def nightly_warehouse_refresh(
-    spark: SparkSession,
-    root: str,
-    as_of: datetime = LOAD_TIME,
-    state: str | None = None,
-    parallel_steps: int = 4,
-    seen_before: datetime | None = None,
-) -> DataFrame:
-    """Raw tables to dimensions, calendar and five facts in one restartable run.
+def refresh_warehouse(
+    spark: SparkSession, root: str, as_of: datetime, state: str, parallel_steps: int = 4, seen_before: datetime | None = None
+) -> dict[str, str]:
+    """Land the raw deliveries, then write the tables (see :func:`save_warehouse`); the folder of each.
 
-    Lands the raw deliveries, then writes the tables (see
-    :func:`save_warehouse`).  Independent steps run as concurrent Spark jobs,
-    ``parallel_steps`` at a time.  A rerun with the same ``state`` skips
-    committed steps.  With ``seen_before`` only rows landed before that time are
-    seen.  Returns each table's row count.
+    Independent steps run as concurrent Spark jobs, ``parallel_steps`` at a time.
+    A rerun with the same ``state`` skips committed steps.  With ``seen_before``
+    only rows landed before that time are seen.
     """
     use_utc(spark)
-    state = state or new_location(spark, "warehouse")
     raw_target = f"{state}/raw"
     delivered = RawTables(spark, root, seen_before)
 
@@ -340,9 +342,24 @@ def nightly_warehouse_refresh(
     in_parallel(land_step, list(LANDING), parallel_steps)
     bank = Bank(spark, root)
     bank.raw = _Landed(spark, raw_target, delivered)
-    paths = save_warehouse(bank, state, as_of, parallel_steps)
+    return save_warehouse(bank, state, as_of, parallel_steps)
+
+
+def nightly_warehouse_refresh(
+    spark: SparkSession,
+    root: str,
+    as_of: datetime = LOAD_TIME,
+    state: str | None = None,
+    parallel_steps: int = 4,
+    seen_before: datetime | None = None,
+) -> DataFrame:
+    """Raw tables to dimensions, calendar and five facts in one restartable run (see :func:`refresh_warehouse`).
+
+    Returns each table's row count.
+    """
+    paths = refresh_warehouse(spark, root, as_of, state or new_location(spark, "warehouse"), parallel_steps, seen_before)
     counts = [
-        read_table(spark, paths[n], WAREHOUSE_SCHEMAS[n])
+        in_few_tasks(read_table(spark, paths[n], WAREHOUSE_SCHEMAS[n]))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("table_name"), "row_count")
         for n in WAREHOUSE_TABLES
@@ -357,4 +374,4 @@ def in_parallel(step, items: list[str], workers: int) -> None:
             fut.result()
 
 
-__all__ = ["nightly_warehouse_refresh", "replay_chunk", "replay_daily_customer_scd2", "save_warehouse"]
+__all__ = ["nightly_warehouse_refresh", "refresh_warehouse", "replay_chunk", "replay_daily_customer_scd2", "save_warehouse"]

@@ -55,6 +55,11 @@ def quarantine_reason(required: Sequence[str]) -> F.Column:
     return reason
 
 
+def landed_rows(delivery: DataFrame, table: str) -> DataFrame:
+    """The rows of a delivery of ``table`` that landing keeps, straight from the delivery."""
+    return delivery.where(quarantine_reason(REQUIRED[table]).isNull())
+
+
 def _current_runs(spark: SparkSession, target: str, table: str) -> dict[str, str]:
     """The folder that holds each delivery's current landing."""
     return json.loads(read_latest_version(spark, f"{target}/{table}.deliveries") or "{}")

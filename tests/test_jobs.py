@@ -374,3 +374,12 @@ def test_nightly_refresh_resumes_after_the_dimensions(spark, small, monkeypatch)
         saved, built = tables.read_table(spark, path, FACTS[name].schema).select(*keys), bank.fact(name).select(*keys)
         assert counts[name] == built.count() > 0
         assert saved.exceptAll(built).isEmpty()
+
+
+def test_the_refresh_takes_landed_masters_from_the_delivery(spark, odd):
+    """Same rows as in the raw layer, but no read of its thousands of day folders."""
+    target = new_location(spark, "test_masters")
+    landed = landing.land_table(spark, odd, "acct_status_hist", target).drop("part_date")
+    taken = refresh._Landed(spark, target, RawTables(spark, odd)).acct_status_hist
+    assert compare.rows_of_spark(taken) == compare.rows_of_spark(landed)
+    assert not any("part_date=" in f for f in taken.inputFiles())
