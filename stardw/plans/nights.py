@@ -15,11 +15,11 @@ from stardw.plans import dimensions as dims
 from stardw.plans import snapshots as snaps
 from stardw.plans.facts import FACT_CLUSTER, FACTS, after_mark, routed
 from stardw.plans.incremental import read_mark
-from stardw.plans.refresh import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, in_parallel, nightly_warehouse_refresh
+from stardw.plans.refresh import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, in_parallel, refresh_warehouse
 from stardw.plans.warehouse import LOAD_TIME, Bank
 from stardw.session import new_location, use_utc
 from stardw.sources.published import Published, publish, published, read_published, table_state
-from stardw.sources.tables import read_marker, replace_table, upsert_partitions, write_marker, write_partitioned
+from stardw.sources.tables import in_few_tasks, read_marker, replace_table, upsert_partitions, write_marker, write_partitioned
 
 FIRST_NIGHT = utc_instant(2025, 10, 1)
 
@@ -130,7 +130,7 @@ def run_night(spark: SparkSession, root: str, state: str, as_of: datetime, paral
                 replace_table(builders[name]().select(*schema.fieldNames()), path)
             else:
                 path, spec = old.tables[name][0], FACTS[name]
-                newer = routed(after_mark(getattr(raw, spec.source), spec.event_ts, read_mark(saved(name))), spec)
+                newer = routed(after_mark(getattr(raw, spec.source), spec.event_ts, read_mark(in_few_tasks(saved(name)))), spec)
                 upsert_partitions(spark, path, bank.fact(name, source=newer), "event_id", schema, cluster_by=FACT_CLUSTER)
             done = json.dumps(table_state(spark, path))
             write_marker(spark, marker, done)
@@ -155,15 +155,15 @@ def warehouse_second_night(
     """
     state = state or new_location(spark, "warehouse")
     if not published(spark, state).tables:
-        nightly_warehouse_refresh(spark, root, first, f"{state}/first", seen_before=first)
-        tables = {n: table_state(spark, read_marker(spark, f"{state}/first/commits/{n}")) for n in WAREHOUSE_TABLES}
+        paths = refresh_warehouse(spark, root, first, f"{state}/first", seen_before=first)
+        tables = {n: table_state(spark, paths[n]) for n in WAREHOUSE_TABLES}
         publish(spark, state, Published(first.isoformat(), tables))
     record = run_night(spark, root, state, second)
     report = []
     for name in WAREHOUSE_TABLES:
         schema = WAREHOUSE_SCHEMAS[name]
         unknown = F.count_if(F.col("customer_sk") == UNKNOWN_SK) if name in FACTS else F.lit(None).cast("long")
-        before = read_published(spark, record.before, name, schema).agg(F.count(F.lit(1)).alias("rows_before"))
-        after = read_published(spark, record.tables, name, schema).agg(F.count(F.lit(1)).alias("rows_after"), unknown.alias("unknown_customer_rows"))
-        report.append(after.select(F.lit(name).alias("table_name"), before.scalar().alias("rows_before"), "rows_after", "unknown_customer_rows"))
-    return reduce(DataFrame.unionByName, report)
+        before = in_few_tasks(read_published(spark, record.before, name, schema)).agg(F.count(F.lit(1)).alias("rows_before"))
+        after = in_few_tasks(read_published(spark, record.tables, name, schema)).agg(F.count(F.lit(1)).alias("rows_after"), unknown.alias("unknown_customer_rows"))
+        report.append((name, *before.first(), *after.first()))  # one table at a time: the driver lists thousands of day folders for some
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_after long, unknown_customer_rows long")

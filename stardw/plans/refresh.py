@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -358,13 +357,9 @@ def nightly_warehouse_refresh(
     Returns each table's row count.
     """
     paths = refresh_warehouse(spark, root, as_of, state or new_location(spark, "warehouse"), parallel_steps, seen_before)
-    counts = [
-        in_few_tasks(read_table(spark, paths[n], WAREHOUSE_SCHEMAS[n]))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(n).alias("table_name"), "row_count")
-        for n in WAREHOUSE_TABLES
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    # One table at a time: the driver lists thousands of day folders for some.
+    counts = [(n, in_few_tasks(read_table(spark, paths[n], WAREHOUSE_SCHEMAS[n])).count()) for n in WAREHOUSE_TABLES]
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def in_parallel(step, items: list[str], workers: int) -> None:
