@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,5 +59,5 @@ def saved_warehouse_reports(spark: SparkSession, root: str, state: str | None =
     for name, report in written.items():
         money = next((f.name for f in report.schema.fields if isinstance(f.dataType, T.DecimalType)), None)
         total = (F.sum(money) if money else F.lit(None)).cast("decimal(38,9)")
-        summary.append(report.agg(F.count(F.lit(1)).alias("row_count"), total.alias("amount_total")).select(F.lit(name).alias("report_name"), "row_count", "amount_total"))
-    return reduce(DataFrame.unionByName, summary)
+        summary.append((name, *report.agg(F.count(F.lit(1)), total).first()))
+    return spark.createDataFrame(summary, "report_name string, row_count long, amount_total decimal(38,9)")
